@@ -46,7 +46,7 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
 
 def _vwap_double(sums: DataFrame) -> F.Column:
     ok = (F.col("volume") != 0) & (F.col("priced_legs") > 0)
-    return F.when(ok, F.col("notional_double") / F.col("volume"))
+    return F.when(ok, F.try_divide(F.col("notional_double"), F.col("volume")))
 
 
 def vwap_cents(volume: F.Column, notional: F.Column, priced_legs: F.Column) -> F.Column:
