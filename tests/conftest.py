@@ -110,3 +110,49 @@ def assert_same_rows(actual, expected, rel=1e-9, ordered=False):
         e = sorted(e, key=_sort_key)
     bad = [(x, y) for x, y in zip(a, e) if not _close(x, y, rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_same_in_duckdb(df, folder: str, sql: str, scratch: str, key=None, rel: float = 1e-9):
+    """Compare a large Spark result with a DuckDB statement without collecting rows.
+
+    The Spark rows are written to Parquet under `scratch` and compared in
+    DuckDB. Without `key`, as multisets (EXCEPT ALL both ways) with doubles
+    left out of the comparison; with `key` (unique key columns), row by row,
+    doubles within `rel`. Timestamps compare as UTC wall-clock times.
+    """
+    path = f"{scratch}/actual.parquet"
+    df.write.mode("overwrite").parquet(path)
+    con = duck(folder)
+    con.execute(f"CREATE TABLE actual AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE TABLE expected AS {sql}")
+
+    doubles = [n for n, kind, *_ in con.execute("DESCRIBE expected").fetchall() if kind in ("DOUBLE", "FLOAT")]
+
+    def normalized(table: str) -> str:
+        cols = con.execute(f"DESCRIBE {table}").fetchall()
+        parts = []
+        for name, kind, *_ in cols:
+            q = f'"{name}"'
+            if name in doubles:
+                continue
+            if kind.startswith("TIMESTAMP WITH TIME ZONE"):
+                parts.append(f"timezone('UTC', {q}) AS {q}")
+            else:
+                parts.append(q)
+        return f"SELECT {', '.join(parts)} FROM {table}"
+
+    n_actual = con.execute("SELECT count(*) FROM actual").fetchall()[0][0]
+    n_expected = con.execute("SELECT count(*) FROM expected").fetchall()[0][0]
+    assert n_actual == n_expected, f"row counts differ: {n_actual} vs {n_expected}"
+    extra = con.execute(f"SELECT count(*) FROM ({normalized('actual')} EXCEPT ALL {normalized('expected')})").fetchall()[0][0]
+    missing = con.execute(f"SELECT count(*) FROM ({normalized('expected')} EXCEPT ALL {normalized('actual')})").fetchall()[0][0]
+    assert extra == 0 and missing == 0, f"{extra} unexpected and {missing} missing rows"
+    if key and doubles:
+        on = " AND ".join(f'a."{k}" IS NOT DISTINCT FROM e."{k}"' for k in key)
+        differ = " OR ".join(
+            f'NOT ((a."{d}" IS NULL AND e."{d}" IS NULL) OR abs(a."{d}" - e."{d}") <= {rel} * greatest(1, abs(e."{d}")))'
+            for d in doubles
+        )
+        a_sql = normalized("actual").replace("SELECT ", "SELECT " + ", ".join(f'"{d}"' for d in doubles) + ", ", 1)
+        bad = con.execute(f"SELECT count(*) FROM ({a_sql}) a JOIN expected e ON {on} WHERE {differ}").fetchall()[0][0]
+        assert bad == 0, f"{bad} rows with different values"
