@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # Scale used for prices read from doubles: enough for any quoted price, small
 # enough that sums over billions of legs stay within decimal(38, 6).
 PRICE_DECIMAL = "decimal(20,6)"
+PRICE_UNITS_PER_DOLLAR = 1_000_000
 
 
 def price_decimal(col: Column) -> Column:
@@ -25,6 +26,25 @@ def price_decimal(col: Column) -> Column:
     return col.cast(PRICE_DECIMAL)
 
 
+def price_units(col: Column) -> Column:
+    """A double price as a whole number of millionths (exact for prices quoted to 6 places)."""
+    return F.round(col * F.lit(float(PRICE_UNITS_PER_DOLLAR))).cast("bigint")
+
+
+def notional_units(shares: Column, price: Column) -> Column:
+    """shares x price in millionths, as decimal(38,0) so sums cannot overflow.
+
+    The product is a 64-bit integer multiplication (no decimal arithmetic
+    per row); it stays exact while |shares x price| < 9.2e12 per leg.
+    """
+    return (shares.cast("bigint") * price_units(price)).cast("decimal(38,0)")
+
+
+def units_to_decimal(units: Column) -> Column:
+    """A sum of millionths back as a decimal amount with 6 places."""
+    return (units / F.lit(PRICE_UNITS_PER_DOLLAR)).cast("decimal(38,6)")
+
+
 def to_cents_decimal(col: Column) -> Column:
     """A double that holds a two-place value (for example a rounded price) as decimal(20,2)."""
     return col.cast("decimal(20,2)")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickledger.functions.numeric import notional_units, units_to_decimal
 from tickledger.functions.timefmt import hour_start
 from tickledger.operators import bars, ingest, trades
 from tickledger.schemas import HOURLY_FACTS
@@ -117,7 +118,7 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
         F.lit("bar").alias("kind"),
         "ticker",
         F.col("shares").cast("bigint").alias("shares"),
-        F.when(priced, F.col("shares").cast("decimal(10,0)") * F.col("price").cast("decimal(20,6)")).alias("notional"),
+        F.when(priced, units_to_decimal(notional_units(F.col("shares"), F.col("price")))).alias("notional"),
         F.when(priced, F.col("shares") * F.col("price")).alias("notional_double"),
         F.when(priced, F.lit(1)).alias("priced"),
         F.lit(None).cast("decimal(18,2)").alias("index_value"),
@@ -127,7 +128,7 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
         F.lit("index").alias("kind"),
         F.lit("").alias("ticker"),
         F.lit(None).cast("bigint").alias("shares"),
-        F.lit(None).cast("decimal(30,6)").alias("notional"),
+        F.lit(None).cast("decimal(38,6)").alias("notional"),
         F.lit(None).cast("double").alias("notional_double"),
         F.lit(None).cast("int").alias("priced"),
         F.col("index_value"),
