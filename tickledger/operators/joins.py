@@ -11,8 +11,9 @@ run time once real sizes are known.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (companies, holidays, hourly index levels) stay far below this.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimension tables (companies, holidays, base prices) stay far below this; at
+# a few hundred bytes a row the broadcast stays well under 100 MB.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

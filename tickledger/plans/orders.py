@@ -1,7 +1,9 @@
 """Order-document jobs: deduplication, nesting, quote pricing and account analytics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickledger.functions.timefmt import order_time
 from tickledger.operators import analytics, bars, trades
 from tickledger.plans.oracle_sql import BAR_SUMS_CTE, BARS_CTE, LEGS_CTE, PRICED
 from tickledger.session import use_utc
@@ -60,6 +62,12 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_price_quantiles(trades.normalize_trades(_orders(spark, folder)))
 
 
+def hourly_ohlc(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low and close traded price per hour and ticker."""
+    legs = trades.flatten_orders(_orders(spark, folder)).withColumn("timestamp", order_time(F.col("timestamp")))
+    return analytics.hourly_ohlc(legs)
+
+
 def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers with at least one percent of a month's traded shares."""
     return analytics.heavy_tickers(bars.hourly_bars(trades.normalize_trades(_orders(spark, folder))))
@@ -154,3 +162,18 @@ per_leg AS (
 )
 SELECT d.month, d.user_id, d.orders, coalesce(l.legs, 0)::BIGINT AS legs, l.shares, l.notional
 FROM per_doc d LEFT JOIN per_leg l USING (month, user_id)"""
+
+HOURLY_OHLC_SQL = f"""WITH {LEGS_CTE.replace("FROM order_docs o, unnest(o.transactions) AS u(l)", "FROM order_docs o, unnest(o.transactions) WITH ORDINALITY AS u(l, leg_no)").replace("l.price AS price", "l.price AS price, u.leg_no AS leg_no")},
+kept AS (SELECT * FROM legs WHERE ts IS NOT NULL AND ticker IS NOT NULL AND price IS NOT NULL),
+ranked AS (
+  SELECT *, date_trunc('hour', ts) AS datetime,
+         row_number() OVER (PARTITION BY date_trunc('hour', ts), ticker ORDER BY ts, transaction_id NULLS FIRST, leg_no) AS first_rank,
+         row_number() OVER (PARTITION BY date_trunc('hour', ts), ticker ORDER BY ts DESC, transaction_id DESC NULLS LAST, leg_no DESC) AS last_rank
+  FROM kept
+)
+SELECT datetime, ticker,
+       any_value(price) FILTER (WHERE first_rank = 1) AS open,
+       max(price) AS high, min(price) AS low,
+       any_value(price) FILTER (WHERE last_rank = 1) AS close,
+       count(*) AS legs, sum(shares)::BIGINT AS volume
+FROM ranked GROUP BY 1, 2"""
