@@ -68,6 +68,11 @@ def hourly_ohlc(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hourly_ohlc(legs)
 
 
+def hourly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour-over-hour simple returns of each ticker's traded VWAP."""
+    return analytics.hourly_returns(bars.hourly_bars(trades.normalize_trades(_orders(spark, folder))))
+
+
 def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers with at least one percent of a month's traded shares."""
     return analytics.heavy_tickers(bars.hourly_bars(trades.normalize_trades(_orders(spark, folder))))
@@ -177,3 +182,12 @@ SELECT datetime, ticker,
        any_value(price) FILTER (WHERE last_rank = 1) AS close,
        count(*) AS legs, sum(shares)::BIGINT AS volume
 FROM ranked GROUP BY 1, 2"""
+
+HOURLY_RETURNS_SQL = f"""WITH {LEGS_CTE},
+{BAR_SUMS_CTE},
+{BARS_CTE}
+SELECT datetime, ticker, avg_stock_price,
+       lag(datetime) OVER w AS prev_datetime,
+       CASE WHEN lag(avg_stock_price) OVER w <> 0 THEN avg_stock_price / lag(avg_stock_price) OVER w - 1 END AS ret
+FROM bars WHERE avg_stock_price IS NOT NULL
+WINDOW w AS (PARTITION BY ticker ORDER BY datetime)"""
