@@ -8,19 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Only text of exactly this shape is an order time; anything else (other
-# layouts, words, empty text) is treated as missing.
-ORDER_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ORDER_TIME_LENGTH = len("2024-10-01 09:00:00")
 
 
 def order_time(text: Column) -> Column:
     """Order-time text `yyyy-MM-dd HH:mm:ss` as a timestamp; NULL when not a valid time.
 
-    Impossible dates (month 13, February 30) give NULL instead of an error,
-    whatever the session's ANSI setting.
+    Only text of exactly this layout counts: the parser is strict about
+    two-digit fields and separators, and the length check rejects trailing or
+    leading extras (a cheaper test than a regular expression, evaluated for
+    every leg). Other layouts, words, empty text and impossible dates (month
+    13, February 30) give NULL instead of an error, whatever the session's
+    ANSI setting.
     """
     return F.when(
-        text.rlike(ORDER_TIME_SHAPE), F.try_to_timestamp(text, F.lit(ORDER_TIME_FORMAT))
+        F.length(text) == ORDER_TIME_LENGTH, F.try_to_timestamp(text, F.lit(ORDER_TIME_FORMAT))
     )
 
 
