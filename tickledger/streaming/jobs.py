@@ -185,17 +185,49 @@ def read_hourly_facts(spark: SparkSession, table: str) -> DataFrame:
     return read_month_table(spark, table, HOURLY_FACTS).select(*HOURLY_FACTS.fieldNames())
 
 
+_FIRST_COPY_OUT = "transaction_id string, doc string, received_at timestamp"
+_FIRST_COPY_STATE = "first_received_at timestamp"
+_DOC_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _first_copy(key, batches, state):
+    """All copies of one order id in a micro-batch -> the earliest, unless the id was seen before."""
+    import pandas as pd
+
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.loc[[rows["received_at"].idxmin()]]
+    state.update((first["received_at"].iloc[0].to_pydatetime(),))
+    yield first[["transaction_id", "doc", "received_at"]]
+
+
 def start_dedupe_orders(
     spark: SparkSession, orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each order id once, as first received, to the Parquet table at `table`.
 
-    The seen ids are the query's checkpointed state; the file sink commits
-    each batch exactly once. The earliest copy wins when the stream is fed in
-    arrival (received_at) order, as a document store's change feed is.
+    State holds one arrival time per id seen (checkpointed with the query).
+    All copies of an id within a micro-batch are compared, so the earliest
+    copy wins even when re-deliveries share a batch; a copy arriving in a
+    later batch is dropped. The document crosses into Python as one JSON
+    text, and the file sink commits each batch exactly once.
     """
-    first = orders.dropDuplicates(["transaction_id"])
-    return _start(first, "dedupe_orders", checkpoint, trigger or {"availableNow": True}, "append", path=table)
+    use_utc(spark)
+    doc_cols = [c for c in orders.columns if c not in ("transaction_id", "received_at")]
+    packed = orders.select(
+        "transaction_id",
+        F.to_json(F.struct(*doc_cols), _DOC_JSON_OPTIONS).alias("doc"),
+        "received_at",
+    )
+    firsts = packed.groupBy("transaction_id").applyInPandasWithState(
+        _first_copy, _FIRST_COPY_OUT, _FIRST_COPY_STATE, "append", "NoTimeout"
+    )
+    doc_schema = T.StructType([f for f in orders.schema.fields if f.name in doc_cols])
+    out = firsts.select(
+        "transaction_id", F.from_json("doc", doc_schema, _DOC_JSON_OPTIONS).alias("d"), "received_at"
+    ).select("transaction_id", *[F.col(f"d.{c}").alias(c) for c in doc_cols], "received_at")
+    return _start(out, "dedupe_orders", checkpoint, trigger or {"availableNow": True}, "append", path=table)
 
 
 def start_bars_watermark(
