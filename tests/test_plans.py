@@ -26,6 +26,8 @@ def test_bar_scan_reads_only_needed_columns(spark, sf0001):
     plan = market.hourly_bars(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "order_docs" in line][0]
     assert "user_id" not in scan and "received_at" not in scan and "transaction_id" not in scan
+    # Only the leg fields the bars use are read from the nested legs.
+    assert "transactions:array<struct<ticker:string,shares:int,price:double>>" in scan
 
 
 def test_quarter_filter_prunes_stored_month_partitions(spark, sf0001, tmp_path):

@@ -42,7 +42,7 @@ def classify_legs(orders: DataFrame, companies: DataFrame, ticks: DataFrame) ->
 
     reason is NULL for a leg that breaks no rule.
     """
-    legs = order_legs(orders, "transaction_id", "received_at").withColumn(
+    legs = order_legs(orders, "transaction_id", "received_at", fields=("ticker", "shares", "price")).withColumn(
         "_hour", hour_start(F.col("timestamp"))
     )
     known = _known_tickers(companies)

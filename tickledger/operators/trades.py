@@ -38,15 +38,25 @@ def flatten_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_legs(orders: DataFrame, *carry: str) -> DataFrame:
+LEG_FIELDS = ("ticker", "action", "shares", "price")
+
+
+def order_legs(orders: DataFrame, *carry: str, fields=LEG_FIELDS) -> DataFrame:
     """Legs with the parsed order time as `timestamp`, plus any document columns in `carry`.
 
-    Output columns: timestamp, *carry, ticker, action, shares, price.
+    Output columns: timestamp, *carry, then the leg `fields`. When only some
+    leg fields are needed, each is selected as an array of its own and the
+    arrays are zipped back into legs: the Parquet scan then reads just those
+    fields of the nested legs instead of whole leg structs.
     """
+    if tuple(fields) == LEG_FIELDS:
+        legs = F.inline("transactions")
+    else:
+        legs = F.inline(F.arrays_zip(*[F.col(f"transactions.{f}").alias(f) for f in fields]))
     return orders.select(
         order_time(F.col("timestamp")).alias("timestamp"),
         *[F.col(c) for c in carry],
-        F.inline("transactions"),
+        legs,
     )
 
 
@@ -56,7 +66,7 @@ def normalize_trades(orders: DataFrame) -> DataFrame:
     The order time is NULL when the text is not a valid `yyyy-MM-dd HH:mm:ss`;
     such rows are kept. Action, user and order id are dropped.
     """
-    return order_legs(orders).select("timestamp", "ticker", "shares", "price")
+    return order_legs(orders, fields=("ticker", "shares", "price"))
 
 
 def dedupe_order_docs(orders: DataFrame) -> DataFrame:
