@@ -73,6 +73,12 @@ def hourly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hourly_returns(bars.hourly_bars(trades.normalize_trades(_orders(spark, folder))))
 
 
+def vwap_vs_quote(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap between each bar's traded VWAP and the hour's quoted price, to flag bad prints."""
+    hourly = bars.hourly_bars(trades.normalize_trades(_orders(spark, folder)))
+    return analytics.vwap_vs_quote(hourly, trades.unique_quote_prices(read_table(spark, folder, "quotes")))
+
+
 def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers with at least one percent of a month's traded shares."""
     return analytics.heavy_tickers(bars.hourly_bars(trades.normalize_trades(_orders(spark, folder))))
@@ -191,3 +197,13 @@ SELECT datetime, ticker, avg_stock_price,
        CASE WHEN lag(avg_stock_price) OVER w <> 0 THEN avg_stock_price / lag(avg_stock_price) OVER w - 1 END AS ret
 FROM bars WHERE avg_stock_price IS NOT NULL
 WINDOW w AS (PARTITION BY ticker ORDER BY datetime)"""
+
+VWAP_VS_QUOTE_SQL = f"""WITH {LEGS_CTE},
+{BAR_SUMS_CTE},
+{BARS_CTE},
+{_QUOTED_CTE}
+SELECT b.datetime, b.ticker, b.avg_stock_price, q.quote_price,
+       b.avg_stock_price - q.quote_price AS gap,
+       CASE WHEN q.quote_price <> 0 THEN (b.avg_stock_price - q.quote_price) / q.quote_price END AS relative_gap
+FROM bars b JOIN quoted q ON b.datetime = q.qts AND b.ticker = q.qticker
+WHERE b.avg_stock_price IS NOT NULL AND q.quote_price IS NOT NULL"""
