@@ -4,7 +4,7 @@ import math
 import os
 import sys
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 

@@ -47,7 +47,7 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
     )
 
 
-def _vwap_double(sums: DataFrame) -> F.Column:
+def _vwap_double() -> F.Column:
     ok = (F.col("volume") != 0) & (F.col("priced_legs") > 0)
     return F.when(ok, F.try_divide(F.col("notional_double"), F.col("volume")))
 
@@ -61,7 +61,7 @@ def vwap_cents(volume: F.Column, notional: F.Column, priced_legs: F.Column) -> F
 def hourly_bars(trades: DataFrame, price: str = "price") -> DataFrame:
     """datetime, ticker, volume (bigint) and unrounded avg_stock_price (double)."""
     sums = bar_sums(trades, price)
-    return sums.select("datetime", "ticker", "volume", _vwap_double(sums).alias("avg_stock_price"))
+    return sums.select("datetime", "ticker", "volume", _vwap_double().alias("avg_stock_price"))
 
 
 def hourly_volume(trades: DataFrame) -> DataFrame:
