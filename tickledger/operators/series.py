@@ -1,12 +1,13 @@
 """Price series: compounding returns into prices and building price indices.
 
-Compounding is a running product per ticker. A hot ticker may hold a large
-share of all rows, so the product is computed in two passes instead of one
-window over the whole ticker: rows are cut into (ticker, day) chunks, each
-chunk's growth factor is aggregated, an exclusive running product over the
-chunks of a ticker (a few hundred rows per year) gives each chunk its carry,
-and the running product inside each chunk is multiplied by that carry. Every
-pass is a bounded window, so no task has to hold a ticker's whole history.
+Compounding is a running product per ticker. One ticker (even one ticker on
+one day) may hold a large share of all rows, so the product is computed as a
+parallel prefix scan instead of one window over a whole ticker: rows are
+range-partitioned on (ticker, timestamp, return_id) into evenly sized,
+ordered chunks; each chunk's growth factor is aggregated; an exclusive
+running product over a ticker's chunks (one row per chunk) gives each chunk
+its carry; and the running product inside each chunk is multiplied by that
+carry. No task holds more than one chunk of any ticker.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,29 +15,42 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.numeric import ratio_round_half_away, to_cents_decimal
 from tickledger.operators.joins import broadcast_if_small
+from tickledger.session import ensure_checkpoint_dir
 
 
-def compound_prices(returns: DataFrame, base_prices: DataFrame, chunk: str = "day") -> DataFrame:
+def compound_prices(returns: DataFrame, base_prices: DataFrame, chunks: int | None = None) -> DataFrame:
     """Unrounded price per returns row: base x product of (1 + ret) up to and including the row.
 
     Rows of a ticker are ordered by (timestamp, return_id); a NULL ret counts
     as 0. Tickers without a base price (or with a NULL one) give no rows.
+    `chunks` is the number of range partitions (default: the session's
+    shuffle partitions). The chunked rows are checkpointed to the shared
+    folder so both passes see the same chunk boundaries (range bounds are
+    sampled, and a second sampling could draw them differently).
     Output: return_id, timestamp, ticker, price_raw (double).
     """
+    spark = returns.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = broadcast_if_small(
         base_prices.where(F.col("price").isNotNull()).select("ticker", F.col("price").alias("_base"))
     )
-    rows = returns.join(base, "ticker", "inner").select(
-        "return_id",
-        "timestamp",
-        "ticker",
-        "_base",
-        (F.lit(1.0) + F.coalesce(F.col("ret"), F.lit(0.0))).alias("_growth"),
-        F.date_trunc(chunk, F.col("timestamp")).alias("_chunk"),
+    rows = (
+        returns.join(base, "ticker", "inner")
+        .select(
+            "return_id",
+            "timestamp",
+            "ticker",
+            "_base",
+            (F.lit(1.0) + F.coalesce(F.col("ret"), F.lit(0.0))).alias("_growth"),
+        )
+        .repartitionByRange(n, "ticker", "timestamp", "return_id")
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint()
     )
-    chunks = rows.groupBy("ticker", "_chunk").agg(F.product("_growth").alias("_chunk_growth"))
+    chunk_growth = rows.groupBy("ticker", "_chunk").agg(F.product("_growth").alias("_chunk_growth"))
     before = Window.partitionBy("ticker").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = chunks.select(
+    carries = chunk_growth.select(
         "ticker", "_chunk", F.coalesce(F.product("_chunk_growth").over(before), F.lit(1.0)).alias("_carry")
     )
     upto = (
