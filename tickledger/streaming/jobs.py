@@ -191,13 +191,22 @@ _DOC_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _first_copy(key, batches, state):
-    """All copies of one order id in a micro-batch -> the earliest, unless the id was seen before."""
-    import pandas as pd
+    """All copies of one order id in a micro-batch -> the earliest, unless the id was seen before.
 
+    Copies arrive in Arrow batches; only the earliest row so far is kept, so
+    an id with very many copies needs no more memory than one batch.
+    """
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[[rows["received_at"].idxmin()]]
+    first = None
+    for rows in batches:
+        if rows.empty:
+            continue
+        candidate = rows.loc[[rows["received_at"].idxmin()]]
+        if first is None or candidate["received_at"].iloc[0] < first["received_at"].iloc[0]:
+            first = candidate
+    if first is None:
+        return
     state.update((first["received_at"].iloc[0].to_pydatetime(),))
     yield first[["transaction_id", "doc", "received_at"]]
 
