@@ -79,6 +79,11 @@ def vwap_vs_quote(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.vwap_vs_quote(hourly, trades.unique_quote_prices(read_table(spark, folder, "quotes")))
 
 
+def account_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's traded shares the ten busiest accounts hold."""
+    return analytics.account_concentration(trades.dedupe_order_docs(_orders(spark, folder)))
+
+
 def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers with at least one percent of a month's traded shares."""
     return analytics.heavy_tickers(bars.hourly_bars(trades.normalize_trades(_orders(spark, folder))))
@@ -207,3 +212,25 @@ SELECT b.datetime, b.ticker, b.avg_stock_price, q.quote_price,
        CASE WHEN q.quote_price <> 0 THEN (b.avg_stock_price - q.quote_price) / q.quote_price END AS relative_gap
 FROM bars b JOIN quoted q ON b.datetime = q.qts AND b.ticker = q.qticker
 WHERE b.avg_stock_price IS NOT NULL AND q.quote_price IS NOT NULL"""
+
+ACCOUNT_CONCENTRATION_SQL = rf"""WITH {DEDUPED_CTE},
+kept AS (
+  SELECT strftime(CASE WHEN regexp_full_match(timestamp, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+                       THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END, '%Y-%m') AS month,
+         user_id, transactions
+  FROM deduped
+),
+legs AS (
+  SELECT k.month, k.user_id, u.l.shares AS shares
+  FROM kept k, unnest(k.transactions) AS u(l)
+  WHERE k.user_id IS NOT NULL AND k.month IS NOT NULL
+),
+per_account AS (SELECT month, user_id, sum(shares)::BIGINT AS shares FROM legs GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY shares DESC NULLS LAST, user_id) AS rnk FROM per_account
+),
+totals AS (SELECT month, count(*) AS accounts, sum(shares)::BIGINT AS total_shares FROM per_account GROUP BY 1),
+top_sums AS (SELECT month, sum(shares)::BIGINT AS top_shares FROM ranked WHERE rnk <= 10 GROUP BY 1)
+SELECT t.month, t.accounts, t.total_shares, s.top_shares,
+       CASE WHEN t.total_shares <> 0 THEN s.top_shares::DOUBLE / t.total_shares END AS top_share
+FROM totals t LEFT JOIN top_sums s USING (month)"""
