@@ -12,7 +12,7 @@ from tickledger.plans.oracle_sql import (
     WITH_FACTS,
     rollup_sql,
 )
-from tickledger.session import use_utc
+from tickledger.session import ensure_checkpoint_dir, use_utc
 from tickledger.sources.tables import read_table
 
 
@@ -35,6 +35,17 @@ def load_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_facts_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly fact table computed once and checkpointed to the shared folder.
+
+    For jobs that derive several reports from the same facts: each report
+    then reads the small checkpointed table instead of re-running the bar
+    aggregation over all order legs, and all reports see one snapshot.
+    """
+    ensure_checkpoint_dir(spark)
+    return load_facts(spark, folder).checkpoint()
+
+
 def flatten_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order leg with the document's fields and the leg position."""
     return trades.flatten_orders(_orders(spark, folder))
@@ -124,12 +135,12 @@ def period_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_head(spark: SparkSession, folder: str) -> DataFrame:
     """First five rows of each published report."""
-    return reports.report_head(load_facts(spark, folder))
+    return reports.report_head(load_facts_once(spark, folder))
 
 
 def reconcile_report_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Volume conservation between hourly facts, monthly and quarterly reports."""
-    facts = load_facts(spark, folder)
+    facts = load_facts_once(spark, folder)
     return reports.reconcile_report_volumes(
         facts, reports.rollup(facts, "monthly"), reports.rollup(facts, "quarterly")
     )
