@@ -58,7 +58,7 @@ def upsert_months(
     # The merged months are read from `path`; cut the lineage before overwriting them.
     merged = merged.checkpoint()
     (
-        merged.repartition("month")
+        merged.repartitionByRange(ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -72,7 +72,7 @@ def replace_months(df: DataFrame, path: str, ts: str = "datetime") -> None:
     """Replace, in the month-partitioned table at `path`, every month present in `df`."""
     (
         df.withColumn("month", month_label(F.col(ts)))
-        .repartition("month")
+        .repartitionByRange(ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
