@@ -56,3 +56,31 @@ def test_hourly_bars_stream_counts_every_row_once_across_restart(spark, tmp_path
     jobs.start_hourly_bars(spark, sources.order_stream(spark, feed), table, ckpt).awaitTermination()
     rows = [tuple(r) for r in jobs.read_hourly_bars(spark, table).collect()]
     assert rows == [(dt.datetime(2024, 1, 2, 9), "AAA", 40, (100 + 100 + 800) / 40)]
+
+
+def test_month_upsert_is_idempotent_and_leaves_other_months_alone(spark, tmp_path):
+    import glob
+
+    from tickledger.streaming.sinks import read_month_table, upsert_months
+
+    table = str(tmp_path / "bars")
+    first = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2, 9), "AAA", 10), (dt.datetime(2024, 2, 1, 9), "AAA", 5)],
+        "datetime timestamp, ticker string, volume bigint",
+    )
+    upsert_months(spark, table, first, ["datetime", "ticker"], first.schema)
+    february = {p: open(p, "rb").read() for p in glob.glob(f"{table}/month=2024-02/*.parquet")}
+    update = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2, 9), "AAA", 30), (dt.datetime(2024, 1, 3, 9), "BBB", 7)],
+        "datetime timestamp, ticker string, volume bigint",
+    )
+    # The same micro-batch applied twice, as after a failure between write and commit.
+    assert upsert_months(spark, table, update, ["datetime", "ticker"], update.schema) == ["2024-01"]
+    upsert_months(spark, table, update, ["datetime", "ticker"], update.schema)
+    rows = sorted(tuple(r)[:3] for r in read_month_table(spark, table, first.schema).collect())
+    assert rows == [
+        (dt.datetime(2024, 1, 2, 9), "AAA", 30),
+        (dt.datetime(2024, 1, 3, 9), "BBB", 7),
+        (dt.datetime(2024, 2, 1, 9), "AAA", 5),
+    ]
+    assert {p: open(p, "rb").read() for p in glob.glob(f"{table}/month=2024-02/*.parquet")} == february

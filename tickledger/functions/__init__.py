@@ -2,17 +2,20 @@
 
 from tickledger.functions.numeric import (
     exact_mean_2,
+    notional_units,
     price_decimal,
+    price_units,
     ratio_round_half_away,
     to_cents_decimal,
+    units_to_decimal,
 )
 from tickledger.functions.timefmt import (
+    day_label,
     hour_label,
     hour_start,
     month_label,
     order_time,
     quarter_label,
-    day_label,
 )
 
 __all__ = [
@@ -21,9 +24,12 @@ __all__ = [
     "hour_label",
     "hour_start",
     "month_label",
+    "notional_units",
     "order_time",
     "price_decimal",
+    "price_units",
     "quarter_label",
     "ratio_round_half_away",
     "to_cents_decimal",
+    "units_to_decimal",
 ]
