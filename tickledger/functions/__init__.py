@@ -2,6 +2,8 @@
 
 from tickledger.functions.numeric import (
     exact_mean_2,
+    limbs_to_decimal,
+    notional_limbs,
     notional_units,
     price_decimal,
     price_units,
@@ -23,7 +25,9 @@ __all__ = [
     "exact_mean_2",
     "hour_label",
     "hour_start",
+    "limbs_to_decimal",
     "month_label",
+    "notional_limbs",
     "notional_units",
     "order_time",
     "price_decimal",

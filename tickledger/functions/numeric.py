@@ -40,6 +40,39 @@ def notional_units(shares: Column, price: Column) -> Column:
     return (shares.cast("bigint") * price_units(price)).cast("decimal(38,0)")
 
 
+# Notional sums are carried as three 21-bit limbs of the per-leg product:
+# each limb sum stays within 64 bits for up to 2^42 (4.4 trillion) legs in
+# one group, and 64-bit sums are cheaper than 38-digit decimal sums.
+LIMB_BITS = 21
+_LIMB_MASK = (1 << LIMB_BITS) - 1
+
+
+def notional_limbs(shares: Column, price: Column) -> tuple[Column, Column, Column]:
+    """shares x price in millionths, split as high * 2^42 + mid * 2^21 + low.
+
+    The high limb keeps the sign; mid and low are in [0, 2^21). Sum each limb
+    with a plain 64-bit sum and rebuild the exact total with `limbs_to_decimal`.
+    """
+    product = shares.cast("bigint") * price_units(price)
+    high = F.shiftright(product, 2 * LIMB_BITS)
+    mid = F.shiftright(product, LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK))
+    low = product.bitwiseAND(F.lit(_LIMB_MASK))
+    return high, mid, low
+
+
+def limbs_to_decimal(high: Column, mid: Column, low: Column) -> Column:
+    """Summed limbs back as an exact decimal amount with 6 places (NULL when the sums are NULL)."""
+    def dec(c: Column) -> Column:
+        return c.cast("decimal(38,0)")
+
+    units = (
+        dec(high) * dec(F.lit(1 << (2 * LIMB_BITS)))
+        + dec(mid) * dec(F.lit(1 << LIMB_BITS))
+        + dec(low)
+    )
+    return units_to_decimal(units)
+
+
 def units_to_decimal(units: Column) -> Column:
     """A sum of millionths back as a decimal amount with 6 places."""
     return (units / F.lit(PRICE_UNITS_PER_DOLLAR)).cast("decimal(38,6)")

@@ -15,7 +15,7 @@ share of all legs still sends one partial row per hour and partition.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.numeric import notional_units, ratio_round_half_away, units_to_decimal
+from tickledger.functions.numeric import limbs_to_decimal, notional_limbs, ratio_round_half_away
 from tickledger.functions.timefmt import hour_start
 from tickledger.operators.joins import broadcast_if_small
 
@@ -28,22 +28,31 @@ def _priced() -> F.Column:
 def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
     """Per (datetime, ticker): volume, exact and double notional, priced leg count.
 
-    The exact notional is summed in millionths of a currency unit and then
-    turned back into a decimal, so each leg costs one integer multiplication.
-
     `trades` has timestamp, ticker, shares and a price column named `price`.
-    Legs with NULL time or NULL ticker are left out.
+    Legs with NULL time or NULL ticker are left out. The exact notional is
+    summed as three 64-bit limb sums of the per-leg product in millionths
+    (see `functions.numeric.notional_limbs`) and rebuilt as a decimal once
+    per bar, so each leg costs integer arithmetic only.
     """
     legs = trades.where(F.col("timestamp").isNotNull() & F.col("ticker").isNotNull())
     if price != "price":
         legs = legs.withColumnRenamed(price, "_price").drop("price").withColumnRenamed("_price", "price")
-    return legs.groupBy(hour_start(F.col("timestamp")).alias("datetime"), "ticker").agg(
+    high, mid, low = notional_limbs(F.col("shares"), F.col("price"))
+    sums = legs.groupBy(hour_start(F.col("timestamp")).alias("datetime"), "ticker").agg(
         F.sum("shares").cast("bigint").alias("volume"),
-        F.sum(F.when(_priced(), notional_units(F.col("shares"), F.col("price")))).alias("notional_units"),
+        F.sum(F.when(_priced(), high)).alias("_high"),
+        F.sum(F.when(_priced(), mid)).alias("_mid"),
+        F.sum(F.when(_priced(), low)).alias("_low"),
         F.sum(F.when(_priced(), F.col("shares") * F.col("price"))).alias("notional_double"),
         F.count(F.when(_priced(), F.lit(1))).alias("priced_legs"),
-    ).withColumn("notional", units_to_decimal(F.col("notional_units"))).select(
-        "datetime", "ticker", "volume", "notional", "notional_double", "priced_legs"
+    )
+    return sums.select(
+        "datetime",
+        "ticker",
+        "volume",
+        limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low")).alias("notional"),
+        "notional_double",
+        "priced_legs",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickledger.functions.numeric import notional_units, units_to_decimal
+from tickledger.functions.numeric import limbs_to_decimal, notional_limbs
 from tickledger.functions.timefmt import hour_start
 from tickledger.operators import bars, ingest, trades
 from tickledger.schemas import HOURLY_FACTS
@@ -113,12 +113,15 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
     """Legs and ticks as one stream of per-hour contributions (one aggregation for both)."""
     legs = trades.normalize_trades(orders).where(F.col("timestamp").isNotNull() & F.col("ticker").isNotNull())
     priced = F.col("shares").isNotNull() & F.col("price").isNotNull()
+    high, mid, low = notional_limbs(F.col("shares"), F.col("price"))
     leg_rows = legs.select(
         hour_start(F.col("timestamp")).alias("datetime"),
         F.lit("bar").alias("kind"),
         "ticker",
         F.col("shares").cast("bigint").alias("shares"),
-        F.when(priced, units_to_decimal(notional_units(F.col("shares"), F.col("price")))).alias("notional"),
+        F.when(priced, high).alias("_high"),
+        F.when(priced, mid).alias("_mid"),
+        F.when(priced, low).alias("_low"),
         F.when(priced, F.col("shares") * F.col("price")).alias("notional_double"),
         F.when(priced, F.lit(1)).alias("priced"),
         F.lit(None).cast("decimal(18,2)").alias("index_value"),
@@ -128,7 +131,9 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
         F.lit("index").alias("kind"),
         F.lit("").alias("ticker"),
         F.lit(None).cast("bigint").alias("shares"),
-        F.lit(None).cast("decimal(38,6)").alias("notional"),
+        F.lit(None).cast("bigint").alias("_high"),
+        F.lit(None).cast("bigint").alias("_mid"),
+        F.lit(None).cast("bigint").alias("_low"),
         F.lit(None).cast("double").alias("notional_double"),
         F.lit(None).cast("int").alias("priced"),
         F.col("index_value"),
@@ -158,12 +163,14 @@ def start_hourly_facts(
     events = _hour_events(orders, ticks)
     state = events.groupBy("datetime", "kind", "ticker").agg(
         F.sum("shares").alias("volume"),
-        F.sum("notional").alias("notional"),
+        F.sum("_high").alias("_high"),
+        F.sum("_mid").alias("_mid"),
+        F.sum("_low").alias("_low"),
         F.sum("notional_double").alias("notional_double"),
         F.count("priced").alias("priced_legs"),
         F.sum("index_value").alias("index_sum"),
         F.count("index_value").alias("index_count"),
-    )
+    ).withColumn("notional", limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
