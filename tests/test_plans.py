@@ -52,3 +52,24 @@ def test_exact_rounding_matches_python_decimal(spark, num, den):
         .first()
     )
     assert row["r"] == expected
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    legs=st.lists(
+        st.tuples(
+            st.integers(min_value=-(2**31), max_value=2**31 - 1),
+            st.integers(min_value=0, max_value=4_000_000_000).map(lambda u: u / 1_000_000),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_limb_sums_rebuild_exact_notional(spark, legs):
+    from tickledger.functions.numeric import limbs_to_decimal, notional_limbs
+
+    df = spark.createDataFrame(legs, "shares int, price double")
+    high, mid, low = notional_limbs(F.col("shares"), F.col("price"))
+    row = df.agg(limbs_to_decimal(F.sum(high), F.sum(mid), F.sum(low)).alias("n")).first()
+    expected = sum(Decimal(s) * Decimal(round(p * 1_000_000)) for s, p in legs) / Decimal(1_000_000)
+    assert row["n"] == expected
