@@ -1,5 +1,7 @@
 """Ingesting raw JSON Lines exports of order documents."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +14,17 @@ def ingest_lines(lines: DataFrame, out: str) -> DataFrame:
     """Parse `lines` once, store valid documents at `<out>/orders` and the rest at `<out>/quarantine`.
 
     Returns the stored documents. The parsed lines are kept (memory, then
-    disk) between the two writes so each line is parsed once.
+    disk) so each line is parsed once, and the two writes run as concurrent
+    Spark jobs.
     """
     parsed = ingest.parse_order_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = [
+        (ingest.valid_orders(parsed), f"{out}/orders"),
+        (ingest.quarantined_lines(parsed), f"{out}/quarantine"),
+    ]
     try:
-        ingest.valid_orders(parsed).write.mode("overwrite").parquet(f"{out}/orders")
-        ingest.quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            list(pool.map(lambda item: item[0].write.mode("overwrite").parquet(item[1]), outputs))
     finally:
         parsed.unpersist()
     return lines.sparkSession.read.parquet(f"{out}/orders")
