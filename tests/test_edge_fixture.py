@@ -108,3 +108,13 @@ def test_volume_is_conserved_across_grains(facts):
 def test_repartitioning_changes_nothing(spark, facts):
     again = reports.report_monthly(facts.repartition(7, "ticker"))
     assert _rows(again) == _rows(reports.report_monthly(facts))
+
+
+def test_weekly_report_starts_weeks_on_monday(facts):
+    # 2024-09-30 is a Monday; its week holds the September and early October hours.
+    assert _rows(reports.report_weekly(facts).drop("company_name")) == [
+        ("2024-09-30", "AAA", 17.63, 160, 100.63),
+        ("2024-09-30", "BBB", 50.00, 5, 105.26),
+        ("2024-10-28", "AAA", 20.00, 20, 120.00),
+        ("2024-10-28", "BBB", None, 0, 120.00),
+    ]

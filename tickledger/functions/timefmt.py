@@ -39,6 +39,11 @@ def day_label(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd")
 
 
+def week_label(ts: Column) -> Column:
+    """The Monday that starts the timestamp's week, as yyyy-MM-dd."""
+    return F.date_format(F.date_trunc("week", ts), "yyyy-MM-dd")
+
+
 def month_label(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 

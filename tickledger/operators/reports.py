@@ -17,11 +17,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.numeric import exact_mean_2, to_cents_decimal
-from tickledger.functions.timefmt import day_label, hour_label, month_label, quarter_label
-
-PERIOD_COLUMNS = {"hourly": "datetime", "daily": "date", "monthly": "month", "q4": "quarter", "quarterly": "quarter"}
-
-_LABELS = {"daily": day_label, "monthly": month_label, "quarterly": quarter_label, "q4": quarter_label}
+from tickledger.functions.timefmt import day_label, hour_label, month_label, quarter_label, week_label
+
+PERIOD_COLUMNS = {
+    "hourly": "datetime",
+    "daily": "date",
+    "weekly": "week",
+    "monthly": "month",
+    "q4": "quarter",
+    "quarterly": "quarter",
+}
+
+_LABELS = {
+    "daily": day_label,
+    "weekly": week_label,
+    "monthly": month_label,
+    "quarterly": quarter_label,
+    "q4": quarter_label,
+}
 
 
 def fill_missing_volume(df: DataFrame) -> DataFrame:
@@ -47,8 +60,8 @@ def filter_quarter(facts: DataFrame, quarters: Iterable[int] = (4,)) -> DataFram
 def rollup(facts: DataFrame, grain: str) -> DataFrame:
     """Per (period, ticker, company_name): mean price, total volume, mean index (unordered).
 
-    grain is "daily", "monthly", "quarterly" or "q4" (quarterly restricted to
-    October to December).
+    grain is "daily", "weekly" (weeks start on Monday), "monthly",
+    "quarterly" or "q4" (quarterly restricted to October to December).
     """
     if grain == "q4":
         facts = filter_quarter(facts, (4,))
@@ -101,6 +114,10 @@ def report_monthly(facts: DataFrame) -> DataFrame:
     return report(facts, "monthly")
 
 
+def report_weekly(facts: DataFrame) -> DataFrame:
+    return report(facts, "weekly")
+
+
 def report_q4(facts: DataFrame) -> DataFrame:
     return report(facts, "q4")
 

@@ -116,6 +116,11 @@ def report_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_monthly(load_facts(spark, folder))
 
 
+def report_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly report (weeks start on Monday) per ticker and company, from hourly facts."""
+    return reports.report_weekly(load_facts(spark, folder))
+
+
 def report_q4(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_q4(load_facts(spark, folder))
 
@@ -186,6 +191,7 @@ FROM facts ORDER BY 1, 2, 3 NULLS FIRST"""
 
 _DAY = "strftime(datetime, '%Y-%m-%d')"
 _MONTH = "strftime(datetime, '%Y-%m')"
+_WEEK = "strftime(date_trunc('week', datetime), '%Y-%m-%d')"
 _QUARTER = QUARTER_LABEL.format(ts="datetime")
 _ORDERED = "ORDER BY 1, 2, 3 NULLS FIRST"
 
@@ -193,6 +199,8 @@ REPORT_DAILY_SQL = f"{WITH_FACTS}\n{rollup_sql(_DAY, 'date')}\n{_ORDERED}"
 
 REPORT_MONTHLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_MONTH, 'month')}\n{_ORDERED}"
 
+REPORT_WEEKLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_WEEK, 'week')}\n{_ORDERED}"
+
 REPORT_Q4_SQL = f"{WITH_FACTS}\n{rollup_sql(_QUARTER, 'quarter', 'quarter(datetime) = 4')}\n{_ORDERED}"
 
 REPORT_QUARTERLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_QUARTER, 'quarter')}\n{_ORDERED}"
