@@ -74,7 +74,10 @@ def dedupe_order_docs(orders: DataFrame) -> DataFrame:
 
     Copies of one id received at the same instant are identical, so the pick
     is deterministic. The aggregation runs map-side first, so only one
-    candidate per id and partition crosses the shuffle.
+    candidate per id and partition crosses the shuffle, even for an id with
+    very many copies. Because the kept document holds the leg array, Spark
+    runs it as a sort-based aggregate, which spills to disk instead of
+    running out of memory.
     """
     cols = [c for c in orders.columns if c != "transaction_id"]
     picked = orders.groupBy("transaction_id").agg(
