@@ -55,3 +55,20 @@ def test_trading_days_drop_weekends_and_closures(spark, odd):
     closed = {r[0] for r in read_table(spark, odd, "holidays").select("holiday_date").collect()}
     days = {r[0] for r in kept.select(F.to_date("timestamp")).distinct().collect()}
     assert days and all(d.weekday() < 5 and d not in closed for d in days)
+
+
+def test_dedupe_keeps_earliest_copy_of_a_hot_id(spark):
+    import datetime as dt
+
+    from tickledger.schemas import ORDER_DOCS
+
+    legs = [{"ticker": "AAA", "action": "buy", "shares": 10, "price": 1.0}]
+    start = dt.datetime(2024, 1, 2, 9, 0, 0)
+    # One made-up order delivered 3000 times, plus two other orders.
+    rows = [("hot", "USER_000001", "2024-01-02 09:00:00", legs, start + dt.timedelta(seconds=3000 - i)) for i in range(3000)]
+    rows += [("a", None, "junk", None, start), ("b", "USER_000002", None, [], start)]
+    df = spark.createDataFrame(rows, ORDER_DOCS).repartition(8)
+    got = {r["transaction_id"]: r for r in trades.dedupe_order_docs(df).collect()}
+    assert set(got) == {"hot", "a", "b"}
+    assert got["hot"]["received_at"] == start + dt.timedelta(seconds=1)
+    assert got["a"]["transactions"] is None and got["b"]["transactions"] == []
