@@ -21,6 +21,7 @@ CASES = {
     "report_daily": (market.report_daily, market.REPORT_DAILY_SQL),
     "report_monthly": (market.report_monthly, market.REPORT_MONTHLY_SQL),
     "report_weekly": (market.report_weekly, market.REPORT_WEEKLY_SQL),
+    "report_yearly": (market.report_yearly, market.REPORT_YEARLY_SQL),
     "report_q4": (market.report_q4, market.REPORT_Q4_SQL),
     "report_quarterly": (market.report_quarterly, market.REPORT_QUARTERLY_SQL),
     "period_labels": (market.period_labels, market.PERIOD_LABELS_SQL),
@@ -28,7 +29,7 @@ CASES = {
     "reconcile_report_volumes": (market.reconcile_report_volumes, market.RECONCILE_REPORT_VOLUMES_SQL),
 }
 
-ORDERED = {"hourly_facts", "report_hourly", "report_daily", "report_weekly", "report_monthly", "report_q4", "report_quarterly"}
+ORDERED = {"hourly_facts", "report_hourly", "report_daily", "report_weekly", "report_yearly", "report_monthly", "report_q4", "report_quarterly"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -48,6 +48,10 @@ def month_label(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+def year_label(ts: Column) -> Column:
+    return F.date_format(ts, "yyyy")
+
+
 def quarter_label(ts: Column) -> Column:
     """'<yyyy> Q<n>', for example '2024 Q4'."""
     return F.concat(F.date_format(ts, "yyyy"), F.lit(" Q"), F.quarter(ts).cast("string"))

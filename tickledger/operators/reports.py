@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.numeric import exact_mean_2, to_cents_decimal
-from tickledger.functions.timefmt import day_label, hour_label, month_label, quarter_label, week_label
+from tickledger.functions.timefmt import day_label, hour_label, month_label, quarter_label, week_label, year_label
 
 PERIOD_COLUMNS = {
     "hourly": "datetime",
@@ -26,6 +26,7 @@ PERIOD_COLUMNS = {
     "monthly": "month",
     "q4": "quarter",
     "quarterly": "quarter",
+    "yearly": "year",
 }
 
 _LABELS = {
@@ -34,6 +35,7 @@ _LABELS = {
     "monthly": month_label,
     "quarterly": quarter_label,
     "q4": quarter_label,
+    "yearly": year_label,
 }
 
 
@@ -61,7 +63,8 @@ def rollup(facts: DataFrame, grain: str) -> DataFrame:
     """Per (period, ticker, company_name): mean price, total volume, mean index (unordered).
 
     grain is "daily", "weekly" (weeks start on Monday), "monthly",
-    "quarterly" or "q4" (quarterly restricted to October to December).
+    "quarterly", "q4" (quarterly restricted to October to December) or
+    "yearly".
     """
     if grain == "q4":
         facts = filter_quarter(facts, (4,))
@@ -126,6 +129,10 @@ def report_quarterly(facts: DataFrame) -> DataFrame:
     return report(facts, "quarterly")
 
 
+def report_yearly(facts: DataFrame) -> DataFrame:
+    return report(facts, "yearly")
+
+
 PUBLISHED = ("hourly", "daily", "monthly", "q4")
 
 

@@ -129,6 +129,11 @@ def report_quarterly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_quarterly(load_facts(spark, folder))
 
 
+def report_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly report per ticker and company, from hourly facts."""
+    return reports.report_yearly(load_facts(spark, folder))
+
+
 def filter_quarter(spark: SparkSession, folder: str, quarters=(4,)) -> DataFrame:
     """Hourly facts in the given calendar quarters of any year (default: Q4)."""
     return reports.filter_quarter(load_facts(spark, folder), quarters)
@@ -192,6 +197,7 @@ FROM facts ORDER BY 1, 2, 3 NULLS FIRST"""
 _DAY = "strftime(datetime, '%Y-%m-%d')"
 _MONTH = "strftime(datetime, '%Y-%m')"
 _WEEK = "strftime(date_trunc('week', datetime), '%Y-%m-%d')"
+_YEAR = "strftime(datetime, '%Y')"
 _QUARTER = QUARTER_LABEL.format(ts="datetime")
 _ORDERED = "ORDER BY 1, 2, 3 NULLS FIRST"
 
@@ -201,6 +207,8 @@ REPORT_MONTHLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_MONTH, 'month')}\n{_ORDERED}"
 
 REPORT_WEEKLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_WEEK, 'week')}\n{_ORDERED}"
 
+REPORT_YEARLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_YEAR, 'year')}\n{_ORDERED}"
+
 REPORT_Q4_SQL = f"{WITH_FACTS}\n{rollup_sql(_QUARTER, 'quarter', 'quarter(datetime) = 4')}\n{_ORDERED}"
 
 REPORT_QUARTERLY_SQL = f"{WITH_FACTS}\n{rollup_sql(_QUARTER, 'quarter')}\n{_ORDERED}"
