@@ -35,9 +35,9 @@ BINS = BANDS * BAND_BINS
 
 # Compared at once: signatures of a bucket, and shingles of a group.
 BLOCK_SIGNATURES = 2_000
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
 BUNDLE_SIGNATURES = 50_000
-BUNDLE_SHINGLES = 4_000_000
+BUNDLE_SHINGLES = 800_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

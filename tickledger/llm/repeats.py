@@ -25,24 +25,25 @@ from tickledger.llm.word_hashes import Words, mix, words
 
 WINDOW = 20
 SEED_WORDS = 3
-BUCKET_BYTES = 16_000_000
-COMPARED_BYTES = 4_000_000
+BUCKET_BYTES = 8_000_000
+COMPARED_BYTES = 2_000_000
 
-# Stretches of windows: document (id and text hash), first window, number of windows.
-SPANS = {"doc_id": np.int64, "text_key": np.int64, "start": np.int32, "count": np.int32}
-SENT = "bucket long, repeats boolean, " + ", ".join(f"{name} binary" for name in SPANS) + ", sizes binary, text binary"
+# Stretches of windows: document (id and text hash), first window, number of windows, bytes of text.
+SPANS = {"doc_id": np.int64, "text_key": np.int64, "start": np.int32, "count": np.int32, "bytes": np.int32}
+SENT = "bucket long, repeats boolean, spans long, size long, packed binary"
+CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def minimisers(slice_: Words) -> np.ndarray:
     """For each word, the minimiser of the window that starts there.
 
-    Of a window's word triples, the longest is taken, then the one with the
-    highest hash: long words are rare ones, which keeps the buckets even.
+    Of a window's word triples, the one with the longest first word is taken,
+    then the one with the highest hash: long words are rare ones, which keeps
+    the buckets even.
     """
     at, codes = slice_.runs(SEED_WORDS)
     best = np.zeros(len(slice_.hashes) + WINDOW, dtype=np.uint64)
-    lengths = np.concatenate(([0], np.cumsum(slice_.ends - slice_.starts)))
-    long = np.minimum(lengths[at + SEED_WORDS] - lengths[at], 255).astype(np.uint64)
+    long = np.minimum(slice_.ends[at] - slice_.starts[at], 255).astype(np.uint64)
     best[at] = (long << np.uint64(56)) | (codes >> np.uint64(8))
     reach, triples = 1, WINDOW - SEED_WORDS + 1
     while 2 * reach <= triples:
@@ -91,44 +92,46 @@ def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
                 repeat = later(codes, place)
             seed = minimisers(part)[at]
             first, count = stretches(row, np.where(repeat, 0, seed), repeat, start - np.arange(len(start)))
-            spans = {"doc_id": doc_id[first], "text_key": text_key[first], "start": start[first], "count": count}
-            bucket = (mix(seed[first]) % np.uint64(buckets)).astype(np.int64)
+            begins, ends = part.starts[at[first]], part.ends[at[first] + count + WINDOW - 2]
             known = repeat[first]
+            values = [doc_id[first], text_key[first], start[first], count, np.where(known, 0, ends - begins)]
+            bucket = (mix(seed[first]) % np.uint64(buckets)).astype(np.int64)
             bucket[known] = bucket[0]  # what is known needs no particular bucket
-            begins, ends = part.starts[at[first]], part.ends[at[first] + count + WINDOW - 2]
             text = memoryview(part.text)
             order = np.lexsort((bucket, known))
             rows = []
             for a, n in zip(*stretches(known[order], bucket[order])):
                 here = order[a : a + n]
-                packed = [spans[name][here].astype(kind).tobytes() for name, kind in SPANS.items()]
-                sent = b"" if known[here[0]] else b"".join([text[b:e] for b, e in zip(begins[here].tolist(), ends[here].tolist())])
-                sizes = (ends - begins)[here].astype(np.int32).tobytes()
-                rows.append((bucket[here[0]], known[here[0]], *packed, sizes, pa.compress(sent, "zstd", asbytes=True) if sent else b""))
-                rows[-1] = (*rows[-1][:-1], len(sent).to_bytes(8, "little") + rows[-1][-1])
-            names = ["bucket", "repeats", *SPANS, "sizes", "text"]
-            kinds = [pa.int64(), pa.bool_()] + [pa.binary()] * (len(names) - 2)
+                packed = [value[here].astype(kind).tobytes() for value, kind in zip(values, SPANS.values())]
+                if not known[here[0]]:
+                    packed += [text[b:e] for b, e in zip(begins[here].tolist(), ends[here].tolist())]
+                packed = b"".join(packed)
+                rows.append((bucket[here[0]], known[here[0]], n, len(packed), CODEC.compress(packed, asbytes=True)))
+            names, kinds = ["bucket", "repeats", "spans", "size", "packed"], [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+def unpack(rows: pa.Table) -> tuple[dict[str, np.ndarray], bytes]:
+    """The stretches of windows in some rows and, one after another, their texts."""
+    columns, texts = {name: [] for name in SPANS}, []
+    for n, size, packed in zip(*(rows[name].to_pylist() for name in ("spans", "size", "packed"))):
+        data, at = CODEC.decompress(packed, size, asbytes=True), 0
+        for name, kind in SPANS.items():
+            columns[name].append(np.frombuffer(data, dtype=kind, count=n, offset=at))
+            at += n * np.dtype(kind).itemsize
+        texts.append(data[at:])
+    return {name: np.concatenate(parts).astype(np.int64) if parts else np.empty(0, dtype=np.int64) for name, parts in columns.items()}, b"".join(texts)
+
+
 def compare(bucket: pa.Table) -> pa.Table:
     """The repeats of one bucket, as stretches of windows."""
-    spans = {name: np.frombuffer(b"".join(bucket[name].to_pylist()), dtype=kind).astype(np.int64) for name, kind in SPANS.items()}
-    sizes = [np.frombuffer(x, dtype=np.int32) for x in bucket["sizes"].to_pylist()]
-    known = np.repeat(bucket["repeats"].to_numpy(), [len(x) for x in sizes])
-    found = [{name: values[known] for name, values in spans.items()}]
-    if not known.all():
-        spans = {name: values[~known] for name, values in spans.items()}
-        sizes = np.concatenate([x for x, repeats in zip(sizes, bucket["repeats"].to_pylist()) if not repeats])
-        text = b"".join(
-            pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True)
-            for x, repeats in zip(bucket["text"].to_pylist(), bucket["repeats"].to_pylist())
-            if not repeats
-        )
-        offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-        column = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    found = [unpack(bucket.filter(bucket["repeats"]))[0]]
+    spans, text = unpack(bucket.filter(pc.invert(bucket["repeats"])))
+    if text:
+        offsets = np.concatenate(([0], np.cumsum(spans["bytes"])))
+        column = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
         codes, span = [], []
-        for part in words(column, limit=COMPARED_BYTES, rows=len(sizes)):
+        for part in words(column, limit=COMPARED_BYTES, rows=len(offsets)):
             at, code = part.runs(WINDOW)
             codes.append(code)
             span.append(part.first + np.searchsorted(part.bounds, at, side="right") - 1)
@@ -142,7 +145,7 @@ def compare(bucket: pa.Table) -> pa.Table:
         start, doc_id, text_key = start[repeat], doc_id[repeat], text_key[repeat]
         first, count = stretches(doc_id, text_key, start - np.arange(len(start)))
         found.append({"doc_id": doc_id[first], "text_key": text_key[first], "start": start[first], "count": count})
-    return pa.table({name: np.concatenate([part[name] for part in found]).astype(np.int64) for name in SPANS})
+    return pa.table({name: np.concatenate([part[name] for part in found]) for name in ("doc_id", "text_key", "start", "count")})
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
