@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import duck, rows_of
+from table_checks import duck, rows_of
 from tickledger.plans import orders
 from tickledger.plans.oracle_sql import LEGS_CTE
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from tickledger.operators import bars, calendar, reports, trades
 from tickledger.plans import market, orders
 from tickledger.sources.tables import read_table

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of
+from table_checks import assert_same_rows, duck, rows_of
 from tickledger.plans import market
 
 CASES = {
