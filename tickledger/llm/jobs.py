@@ -15,6 +15,7 @@ from tickledger.llm import (
     quality_classifier,
     quality_rules,
     repeats,
+    search,
     token_counts,
     toxicity,
 )
@@ -124,3 +125,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and the one document kept of each group."""
     return near.near_duplicates(_documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k documents most similar to each hundredth document, by BM25 over its whole text."""
+    documents = _documents(spark, folder)
+    return search.search(documents, documents.where("doc_id % 100 = 0"), k)
