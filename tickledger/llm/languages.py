@@ -44,14 +44,14 @@ def features(text: np.ndarray, limits: np.ndarray) -> np.ndarray:
 
 def support_vector_machine(x: np.ndarray, y: np.ndarray, epochs: int = 200, decay: float = 1e-3) -> np.ndarray:
     """Weights, bias last, of a linear machine for y in {-1, 1}: averaged subgradient steps on the hinge loss."""
-    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
-    importance = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
-    y, importance = y.astype(x.dtype), importance.astype(x.dtype)
-    weights, average = np.zeros(x.shape[1], dtype=x.dtype), np.zeros(x.shape[1], dtype=x.dtype)
+    importance = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum()).astype(np.float32)
+    y = y.astype(np.float32)
+    weights, average = np.zeros(x.shape[1] + 1, dtype=np.float32), np.zeros(x.shape[1] + 1, dtype=np.float32)
     for epoch in range(1, epochs + 1):
-        wrong = y * (x @ weights) < 1
-        weights -= (decay * weights - (importance * y * wrong) @ x) / (decay * (epoch + 10))
-        average += (weights - average) * 2 / (epoch + 1)
+        pull = importance * y * (y * (x @ weights[:-1] + weights[-1]) < 1)
+        slope = np.float32(decay) * weights - np.append(pull @ x, pull.sum())
+        weights -= slope / np.float32(decay * (epoch + 10))
+        average += (weights - average) * np.float32(2 / (epoch + 1))
     return average
 
 

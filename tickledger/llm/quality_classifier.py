@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickledger.llm.text_features import ngram_counts, passages, scored, selected
-from tickledger.llm.word_hashes import text_buffer
+from tickledger.llm.word_hashes import slices, text_buffer
 
 BUCKETS = 513
 PASSAGE_BYTES = 1024
@@ -68,8 +68,9 @@ class QualityModel:
 def train(texts: pa.Array, good: np.ndarray, epochs: int = 250, rate: float = 0.01, decay: float = 1e-4) -> QualityModel:
     """Learn from texts labelled 0 or 1 by gradient descent over all of them."""
     text, limits = text_buffer(texts)
-    cuts, rows = passages(limits - limits[0], PASSAGE_BYTES)
-    x = describe(text[limits[0] : limits[-1]], cuts)
+    cuts, rows = passages(limits, PASSAGE_BYTES)
+    parts = [cuts[rows[a] : rows[b] + 1] for a, b in slices(limits)]
+    x = np.vstack([describe(text[part[0] : part[-1]], part - part[0]) for part in parts])
     random = np.random.default_rng(11)
     w = {
         "encode": random.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickledger.llm.text_features import ngrams, passages, scored, selected
-from tickledger.llm.word_hashes import text_buffer
+from tickledger.llm.word_hashes import slices, text_buffer
 
 BUCKETS = 1 << 18
 DIMENSIONS = 8
@@ -64,28 +64,34 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, rate: float = 0
     model doesn't learn single documents by heart.
     """
     text, limits = text_buffer(texts)
-    text, limits = text[limits[0] : limits[-1]], limits - limits[0]
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))))
 
     cuts, rows = passages(limits, PASSAGE_BYTES)
-    of_byte = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
     of_passage = np.repeat(np.arange(len(toxic)), np.diff(rows))
-    codes, owners, met = [], [], np.zeros((2, BUCKETS))
-    for bucket in subwords(text, limits):
-        for i, label in enumerate(toxic.astype(int)):
-            met[label, np.unique(bucket[limits[i] : limits[i + 1]])] += 1
-        codes.append(bucket.astype(np.int32))
-        owners.append(of_byte.astype(np.int32))
-    codes, owners = np.concatenate(codes), np.concatenate(owners)
-    sizes = np.maximum(1, np.bincount(owners[codes > 0], minlength=len(cuts) - 1))
+    sizes = np.zeros(len(cuts) - 1, dtype=np.int64)
+
+    def read() -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
+        """The n-grams of some documents at a time, each with its passage."""
+        for a, b in slices(limits):
+            inside = cuts[rows[a] : rows[b] + 1]
+            passage = np.repeat(np.arange(rows[a], rows[b]), np.diff(inside))
+            for bucket in subwords(text[limits[a] : limits[b]], limits[a : b + 1] - limits[a]):
+                yield bucket, passage, a, b
+
+    met = np.zeros((2, BUCKETS))  # documents of each label with an n-gram
+    for bucket, passage, a, b in read():
+        sizes += np.bincount(passage[bucket > 0], minlength=len(sizes))
+        for i in range(a, b):
+            met[int(toxic[i]), np.unique(bucket[limits[i] - limits[a] : limits[i + 1] - limits[a]])] += 1
+    sizes = np.maximum(1, sizes)
     odds = np.log((met[1] + PRIOR * share) / (share * met.sum(axis=0) + PRIOR * share))
     telling = np.abs(odds) >= LEAST_ODDS
     telling[0] = False
     odds[~telling] = 0
-    kept = telling[codes]
-    codes, owners = codes[kept], owners[kept]
+    kept = [(bucket[telling[bucket]], passage[telling[bucket]]) for bucket, passage, _, _ in read()]
+    codes, owners = (np.concatenate(side).astype(np.int32) for side in zip(*kept))
     vectors = np.zeros((BUCKETS, DIMENSIONS))
     vectors[:, 0] = odds
     vectors[telling, 1:] = np.random.default_rng(7).normal(0, 0.01, (telling.sum(), DIMENSIONS - 1))
