@@ -31,6 +31,26 @@ def price_units(col: Column) -> Column:
     return F.round(col * F.lit(float(PRICE_UNITS_PER_DOLLAR))).cast("bigint")
 
 
+# Prices from here on, infinite ones and NaN are no prices.
+PRICE_LIMIT = 1e21
+# Dollars of a leg up to which its millionths are counted in 64 bits.
+_COUNTED_NOTIONAL = 9e12
+
+
+def usable_price(price: Column) -> Column:
+    """A price that can be summed exactly; infinite, NaN and absurd prices read as NULL."""
+    return F.when(F.abs(price) < PRICE_LIMIT, price)
+
+
+def _counted(shares: Column, price: Column) -> Column:
+    return F.greatest(F.abs(shares.cast("double")), F.lit(1.0)) * F.abs(price) < _COUNTED_NOTIONAL
+
+
+def large_notional(shares: Column, price: Column) -> Column:
+    """shares x price as a decimal for the rare leg that `notional_limbs` leaves out, else NULL."""
+    return F.when(~_counted(shares, price), shares.cast("decimal(11,0)") * price.cast("decimal(27,6)"))
+
+
 def notional_units(shares: Column, price: Column) -> Column:
     """shares x price in millionths, as decimal(38,0) so sums cannot overflow.
 
@@ -52,16 +72,17 @@ def notional_limbs(shares: Column, price: Column) -> tuple[Column, Column, Colum
 
     The high limb keeps the sign; mid and low are in [0, 2^21). Sum each limb
     with a plain 64-bit sum and rebuild the exact total with `limbs_to_decimal`.
+    NULL for legs of 9 trillion dollars or more, which `large_notional` holds.
     """
-    product = shares.cast("bigint") * price_units(price)
+    product = F.when(_counted(shares, price), shares.cast("bigint") * price_units(price))
     high = F.shiftright(product, 2 * LIMB_BITS)
     mid = F.shiftright(product, LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK))
     low = product.bitwiseAND(F.lit(_LIMB_MASK))
     return high, mid, low
 
 
-def limbs_to_decimal(high: Column, mid: Column, low: Column) -> Column:
-    """Summed limbs back as an exact decimal amount with 6 places (NULL when the sums are NULL)."""
+def limbs_to_decimal(high: Column, mid: Column, low: Column, large: Column) -> Column:
+    """Summed limbs and large legs as an exact decimal amount with 6 places (NULL when all are NULL)."""
     def dec(c: Column) -> Column:
         return c.cast("decimal(38,0)")
 
@@ -70,7 +91,8 @@ def limbs_to_decimal(high: Column, mid: Column, low: Column) -> Column:
         + dec(mid) * dec(F.lit(1 << LIMB_BITS))
         + dec(low)
     )
-    return units_to_decimal(units)
+    counted = units_to_decimal(units)
+    return F.coalesce((counted + large).cast("decimal(38,6)"), counted, large.cast("decimal(38,6)"))
 
 
 def units_to_decimal(units: Column) -> Column:

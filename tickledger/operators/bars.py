@@ -15,7 +15,7 @@ share of all legs still sends one partial row per hour and partition.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.numeric import limbs_to_decimal, notional_limbs, ratio_round_half_away
+from tickledger.functions.numeric import large_notional, limbs_to_decimal, notional_limbs, ratio_round_half_away, usable_price
 from tickledger.functions.timefmt import hour_start
 from tickledger.operators.joins import broadcast_if_small
 
@@ -32,17 +32,21 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
     Legs with NULL time or NULL ticker are left out. The exact notional is
     summed as three 64-bit limb sums of the per-leg product in millionths
     (see `functions.numeric.notional_limbs`) and rebuilt as a decimal once
-    per bar, so each leg costs integer arithmetic only.
+    per bar, so each leg costs integer arithmetic only; the few legs too large
+    for that are summed as decimals. A price that is infinite or not a number
+    counts as NULL.
     """
     legs = trades.where(F.col("timestamp").isNotNull() & F.col("ticker").isNotNull())
     if price != "price":
         legs = legs.withColumnRenamed(price, "_price").drop("price").withColumnRenamed("_price", "price")
+    legs = legs.withColumn("price", usable_price(F.col("price")))
     high, mid, low = notional_limbs(F.col("shares"), F.col("price"))
     sums = legs.groupBy(hour_start(F.col("timestamp")).alias("datetime"), "ticker").agg(
         F.sum("shares").cast("bigint").alias("volume"),
         F.sum(F.when(_priced(), high)).alias("_high"),
         F.sum(F.when(_priced(), mid)).alias("_mid"),
         F.sum(F.when(_priced(), low)).alias("_low"),
+        F.try_sum(large_notional(F.col("shares"), F.col("price"))).alias("_large"),
         F.sum(F.when(_priced(), F.col("shares") * F.col("price"))).alias("notional_double"),
         F.count(F.when(_priced(), F.lit(1))).alias("priced_legs"),
     )
@@ -50,7 +54,7 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
         "datetime",
         "ticker",
         "volume",
-        limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low")).alias("notional"),
+        limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low"), F.col("_large")).alias("notional"),
         "notional_double",
         "priced_legs",
     )

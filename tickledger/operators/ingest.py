@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-
 _RAW_LEG = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
@@ -28,20 +26,26 @@ _RAW_DOCUMENT = T.StructType(
         T.StructField("transaction_id", T.StringType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("timestamp", T.StringType()),
-        T.StructField("transactions", T.ArrayType(_RAW_LEG)),
-        T.StructField(_CORRUPT, T.StringType()),
+        T.StructField("transactions", T.StringType()),
     ]
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(text: F.Column) -> F.Column:
+    """Plain numeric text as a double; words such as NaN and suffixed numbers are no numbers."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def _typed_leg(leg: F.Column) -> F.Column:
     return F.struct(
         leg["ticker"].alias("ticker"),
         leg["action"].alias("action"),
-        leg["shares"].try_cast("double").try_cast("int").alias("shares"),
-        leg["price"].try_cast("double").alias("price"),
+        _number(leg["shares"]).try_cast("int").alias("shares"),
+        _number(leg["price"]).alias("price"),
     )
 
 
@@ -51,12 +55,13 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     Output: line_id, body, valid, transaction_id, user_id, timestamp, transactions.
     """
     text = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
-    doc = F.from_json(text, _RAW_DOCUMENT, _JSON_OPTIONS)
-    parsed = lines.select("line_id", "body", text.alias("_text"), doc.alias("_doc"))
-    valid = (
-        F.col("_doc").isNotNull()
-        & F.col(f"_doc.{_CORRUPT}").isNull()
-        & F.col("_text").startswith("{")
+    # Read as an array, a line with anything before, after or beside its one object fails as a whole.
+    docs = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_RAW_DOCUMENT), _JSON_OPTIONS)
+    parsed = lines.select("line_id", "body", text.alias("_text"), docs.alias("_docs")).withColumn("_doc", F.get("_docs", F.lit(0)))
+    valid = (F.size("_docs") == 1) & F.col("_doc").isNotNull() & F.col("_text").startswith("{")
+    # A field that holds something else than legs leaves the document valid, without legs.
+    legs = F.when(
+        F.col("_doc.transactions").startswith("["), F.from_json("_doc.transactions", T.ArrayType(_RAW_LEG), _JSON_OPTIONS)
     )
     return parsed.select(
         "line_id",
@@ -65,7 +70,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         F.col("_doc.transaction_id").alias("transaction_id"),
         F.col("_doc.user_id").alias("user_id"),
         F.col("_doc.timestamp").alias("timestamp"),
-        F.transform(F.col("_doc.transactions"), _typed_leg).alias("transactions"),
+        F.transform(legs, _typed_leg).alias("transactions"),
     )
 
 

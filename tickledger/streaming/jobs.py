@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickledger.functions.numeric import limbs_to_decimal, notional_limbs
+from tickledger.functions.numeric import large_notional, limbs_to_decimal, notional_limbs, usable_price
 from tickledger.functions.timefmt import hour_start
 from tickledger.operators import bars, ingest, trades
 from tickledger.schemas import HOURLY_FACTS
@@ -112,6 +112,7 @@ def read_hourly_index(spark: SparkSession, table: str) -> DataFrame:
 def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
     """Legs and ticks as one stream of per-hour contributions (one aggregation for both)."""
     legs = trades.normalize_trades(orders).where(F.col("timestamp").isNotNull() & F.col("ticker").isNotNull())
+    legs = legs.withColumn("price", usable_price(F.col("price")))
     priced = F.col("shares").isNotNull() & F.col("price").isNotNull()
     high, mid, low = notional_limbs(F.col("shares"), F.col("price"))
     leg_rows = legs.select(
@@ -122,6 +123,7 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
         F.when(priced, high).alias("_high"),
         F.when(priced, mid).alias("_mid"),
         F.when(priced, low).alias("_low"),
+        large_notional(F.col("shares"), F.col("price")).cast("decimal(38,6)").alias("_large"),
         F.when(priced, F.col("shares") * F.col("price")).alias("notional_double"),
         F.when(priced, F.lit(1)).alias("priced"),
         F.lit(None).cast("decimal(18,2)").alias("index_value"),
@@ -134,6 +136,7 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("_high"),
         F.lit(None).cast("bigint").alias("_mid"),
         F.lit(None).cast("bigint").alias("_low"),
+        F.lit(None).cast("decimal(38,6)").alias("_large"),
         F.lit(None).cast("double").alias("notional_double"),
         F.lit(None).cast("int").alias("priced"),
         F.col("index_value"),
@@ -166,11 +169,12 @@ def start_hourly_facts(
         F.sum("_high").alias("_high"),
         F.sum("_mid").alias("_mid"),
         F.sum("_low").alias("_low"),
+        F.try_sum("_large").alias("_large"),
         F.sum("notional_double").alias("notional_double"),
         F.count("priced").alias("priced_legs"),
         F.sum("index_value").alias("index_sum"),
         F.count("index_value").alias("index_count"),
-    ).withColumn("notional", limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low")))
+    ).withColumn("notional", limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low"), F.col("_large")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
