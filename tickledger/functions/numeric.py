@@ -81,7 +81,7 @@ def notional_limbs(shares: Column, price: Column) -> tuple[Column, Column, Colum
     return high, mid, low
 
 
-def limbs_to_decimal(high: Column, mid: Column, low: Column, large: Column) -> Column:
+def limbs_to_decimal(high: Column, mid: Column, low: Column, large: Column | None = None) -> Column:
     """Summed limbs and large legs as an exact decimal amount with 6 places (NULL when all are NULL)."""
     def dec(c: Column) -> Column:
         return c.cast("decimal(38,0)")
@@ -92,6 +92,8 @@ def limbs_to_decimal(high: Column, mid: Column, low: Column, large: Column) -> C
         + dec(low)
     )
     counted = units_to_decimal(units)
+    if large is None:
+        return counted
     return F.coalesce((counted + large).cast("decimal(38,6)"), counted, large.cast("decimal(38,6)"))
 
 
