@@ -47,17 +47,15 @@ class PieceCounter:
             return [first, *(word[1:] for word in rest)]
         return text.split(" ")
 
-    def count(self, text: str) -> int:
-        if not text:
-            return 0
-        frequencies = Counter(self.words(text))
-        if new := [word for word in frequencies if word not in self.known]:
-            if len(self.known) > MEMORY:
-                self.known = {"": self.last_space}
-                new = [word for word in frequencies if word]
-            self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of pieces of each text. Words not met before are encoded in one call for all texts."""
+        if len(self.known) > MEMORY:
+            self.known = {"": self.last_space}
         known = self.known
-        return sum([known[word] * n for word, n in frequencies.items()])
+        frequencies = [Counter(self.words(text)) if text else {} for text in texts]
+        new = [word for word in set().union(*frequencies) if word not in known]
+        known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
+        return [sum([known[word] * n for word, n in words.items()]) for words in frequencies]
 
 
 @lru_cache(maxsize=2)
@@ -79,7 +77,7 @@ def count_tokens(documents: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for part, texts in text_slices(batch):
                 n_bytes = pa.array([len(text.encode()) for text in texts], pa.int64())
-                n_tokens = pa.array(map(counter(model).count, texts), pa.int64())
+                n_tokens = pa.array(counter(model).count(texts), pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), n_bytes, n_tokens], ["doc_id", "n_bytes", "n_tokens"])
 
     return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
