@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickledger.functions.numeric import large_notional, limbs_to_decimal, notional_limbs, ratio_round_half_away, usable_price
 from tickledger.functions.timefmt import hour_start
 from tickledger.operators.joins import broadcast_if_small
+from tickledger.operators.trades import unique_quote_prices
 
 
 def _priced() -> F.Column:
@@ -88,6 +89,18 @@ def hourly_vwap(trades: DataFrame) -> DataFrame:
     return hourly_bars(trades).select("datetime", "ticker", "avg_stock_price")
 
 
+def quoted_bars(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Hourly bars whose legs are all priced from the quote of their hour and ticker.
+
+    The legs of a bar share one quote, so their VWAP is that quote (NULL when
+    the bar has no net shares), and only finished bars are joined to quotes.
+    """
+    quoted = unique_quote_prices(quotes).withColumnRenamed("timestamp", "datetime")
+    price = F.when(F.col("volume") != 0, usable_price(F.col("quote_price")))
+    bars = hourly_volume(trades).join(quoted, ["datetime", "ticker"], "left")
+    return bars.select("datetime", "ticker", "volume", price.alias("avg_stock_price"))
+
+
 def index_sums(ticks: DataFrame) -> DataFrame:
     """Per hour holding a tick: exact sum and count of non-NULL values, and their double mean."""
     return ticks.groupBy(hour_start(F.col("timestamp")).alias("datetime")).agg(

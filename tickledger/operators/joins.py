@@ -1,24 +1,28 @@
 """Join helpers that broadcast a side only when its size is known to be small.
 
 A broadcast side is copied to every executor, so it must not grow with the
-data. `broadcast_if_small` counts at most `max_rows + 1` rows of the candidate
-side (a bounded scan of a dimension table) and returns a broadcast-hinted
-DataFrame only when the side fits; otherwise the plain DataFrame comes back and
+data. `broadcast_if_small` measures at most `max_rows + 1` rows of the candidate
+side and returns a broadcast-hinted DataFrame only when both its rows and the
+bytes of its text stay within bounds; otherwise the plain DataFrame comes back and
 Spark plans a shuffle join, which adaptive execution may still convert at
 run time once real sizes are known.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimension tables (companies, holidays, base prices) stay far below this; at
-# a few hundred bytes a row the broadcast stays well under 100 MB.
+# Dimension tables (companies, holidays, base prices) stay far below both.
 DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_TEXT_BYTES = 64_000_000
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows (reads no more than max_rows + 1 rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_TEXT_BYTES) -> bool:
+    """True when `df` has at most `max_rows` rows with `max_bytes` of text (measures no more than max_rows + 1 rows)."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    size = sum(texts, F.lit(0).cast("bigint"))
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -33,8 +33,12 @@ def _known_tickers(companies: DataFrame) -> DataFrame:
 
 
 def _index_hours(ticks: DataFrame) -> DataFrame:
-    """Hours holding at least one tick row (its value may be NULL)."""
-    return ticks.select(hour_start(F.col("timestamp")).alias("_tick_hour")).distinct()
+    """Hours holding at least one tick row (its value may be NULL).
+
+    Their number follows the time span, not the ticks, so they are nearly
+    always small enough to broadcast, and the legs stay where they are.
+    """
+    return broadcast_if_small(ticks.select(hour_start(F.col("timestamp")).alias("_tick_hour")).distinct())
 
 
 def classify_legs(orders: DataFrame, companies: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.functions.timefmt import hour_start, order_time
+from tickledger.operators.joins import broadcast_if_small
 
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
@@ -118,11 +119,14 @@ def price_legs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each trade with `quote_price`: its ticker's quote for the trade's hour.
 
     A left join against quotes reduced to one row per key, so no trade is
-    duplicated or lost; trades with NULL time or ticker get NULL.
+    duplicated or lost; trades with NULL time or ticker get NULL. The reduced
+    quotes are broadcast when small; beyond that, Spark shuffles both sides
+    and splits keys that hold very many trades.
     """
     q = unique_quote_prices(quotes).withColumnRenamed("timestamp", "quote_hour").withColumnRenamed(
         "ticker", "quote_ticker"
     )
+    q = broadcast_if_small(q)
     t = trades.withColumn("_hour", hour_start(F.col("timestamp")))
     joined = t.join(
         q,

@@ -33,8 +33,7 @@ def price_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 def bars_from_quoted_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume and VWAP with every leg priced from its hourly quote."""
-    legs = trades.price_legs(trades.normalize_trades(_orders(spark, folder)), read_table(spark, folder, "quotes"))
-    return bars.hourly_bars(legs.drop("price"), price="quote_price")
+    return bars.quoted_bars(trades.normalize_trades(_orders(spark, folder)), read_table(spark, folder, "quotes"))
 
 
 def net_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
