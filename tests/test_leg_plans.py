@@ -43,3 +43,10 @@ def test_a_side_with_long_texts_is_not_small(spark):
     assert not fits(rows, 3, 999)
     assert not fits(rows, 2, 1000)
     assert fits(rows.limit(0), 0, 0)
+
+
+def test_account_jobs_read_only_shares_and_prices_of_legs(spark, sf0001):
+    for job in (orders.user_monthly_activity, orders.account_concentration):
+        plan = _plan(job(spark, sf0001))
+        assert "transactions:array<struct<" in plan
+        assert "ticker:" not in plan and "action:" not in plan

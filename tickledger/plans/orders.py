@@ -48,7 +48,7 @@ def top_tickers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, legs, shares and traded value per account and month."""
-    return analytics.user_monthly_activity(trades.dedupe_order_docs(_orders(spark, folder)))
+    return analytics.user_monthly_activity(_orders(spark, folder))
 
 
 def approx_distinct_traders(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def vwap_vs_quote(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's traded shares the ten busiest accounts hold."""
-    return analytics.account_concentration(trades.dedupe_order_docs(_orders(spark, folder)))
+    return analytics.account_concentration(_orders(spark, folder))
 
 
 def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
