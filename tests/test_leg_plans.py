@@ -4,7 +4,7 @@ import pytest
 
 from tickledger.operators.joins import fits
 from tickledger.operators.quality import order_quality_summary, quarantine_bad_legs
-from tickledger.plans import orders
+from tickledger.plans import orders, store
 from tickledger.sources.tables import read_table
 
 
@@ -50,3 +50,19 @@ def test_account_jobs_read_only_shares_and_prices_of_legs(spark, sf0001):
         plan = _plan(job(spark, sf0001))
         assert "transactions:array<struct<" in plan
         assert "ticker:" not in plan and "action:" not in plan
+
+
+def test_merging_late_orders_reads_only_touched_days_and_months(spark, sf0001, tmp_path):
+    path = str(tmp_path / "facts")
+    store.build_facts_table(spark, sf0001, path)
+    touched = spark.sql(
+        "SELECT to_timestamp(hour) AS datetime, 'AAA' AS ticker FROM VALUES ('2023-03-06 10:00:00'), ('2024-11-05 09:00:00') AS t(hour)"
+    )
+    tables = [read_table(spark, sf0001, name) for name in ("order_docs", "companies", "index_ticks")]
+    merged = store.merged_months(spark, path, touched, *tables)
+    scans = [line for line in _plan(merged).splitlines() if "FileScan" in line]
+    assert any("PartitionFilters: [month" in scan for scan in scans)
+    pushed = next(scan.split("PushedFilters")[1] for scan in scans if "order_docs" in scan)
+    for bound in ("2023-03-06 00:00:00", "2023-03-06 23:59:59", "2024-11-05 00:00:00", "2024-11-05 23:59:59"):
+        assert bound in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Or(" in pushed
