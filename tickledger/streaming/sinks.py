@@ -3,7 +3,9 @@
 `upsert_months` replaces the rows of the given keys inside the months they
 fall in and leaves every other month's files untouched. Replaying a batch
 applies the same absolute values again, so a batch committed twice (after a
-failure between write and commit) leaves the same table.
+failure between write and commit) leaves the same table. The new months are
+written in full beside the table before the old ones are touched: after a crash
+in the middle of the exchange, the next upsert finishes it first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickledger.functions.timefmt import month_label
-from tickledger.session import ensure_checkpoint_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -27,6 +28,24 @@ def read_month_table(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
+def _prepared(path: str) -> str:
+    """The folder beside a table that holds its next months until they have replaced the old ones."""
+    return f"{path.rstrip('/')}_prepared"
+
+
+def finish_upsert(spark: SparkSession, path: str, schema: T.StructType, ts: str = "datetime") -> None:
+    """Put prepared months into the table at `path`, if a complete set of them is waiting."""
+    prepared = _prepared(path)
+    if not table_exists(spark, f"{prepared}/_SUCCESS"):
+        return
+    rows = spark.read.schema(schema).parquet(prepared)
+    if rows.isEmpty():
+        return
+    replace_months(rows, path, ts)
+    # An empty set says that nothing is waiting.
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(prepared)
+
+
 def upsert_months(
     spark: SparkSession,
     path: str,
@@ -40,7 +59,7 @@ def upsert_months(
     Returns the months that were rewritten (a handful per batch: the months
     of the hours the batch touched).
     """
-    ensure_checkpoint_dir(spark)
+    finish_upsert(spark, path, schema, ts)
     rows = updates.select([F.col(f.name) for f in schema.fields]).withColumn("month", month_label(F.col(ts)))
     rows = rows.persist()
     months = sorted(r["month"] for r in rows.select("month").distinct().collect())
@@ -55,15 +74,8 @@ def upsert_months(
         merged = kept.unionByName(rows)
     else:
         merged = rows
-    # The merged months are read from `path`; cut the lineage before overwriting them.
-    merged = merged.checkpoint()
-    (
-        merged.repartitionByRange(ts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    merged.select(schema.names).write.mode("overwrite").parquet(_prepared(path))
+    finish_upsert(spark, path, schema, ts)
     rows.unpersist()
     return months
 
