@@ -234,6 +234,23 @@ def labelled(n: int, mark) -> tuple[pa.Array, np.ndarray]:
     return pa.array([mark(prose(80), label) for label in labels]), labels.astype(float)
 
 
+@pytest.mark.parametrize("text", ["", "a", "one", "four", "ß é", "seven l"])
+def test_models_score_texts_shorter_than_their_features(text):
+    models = [module.train(*labelled(4, lambda text, _: text)) for module in (quality_classifier, toxicity)]
+    for model in models:
+        assert 0 <= model.scores(*toxicity.text_buffer(pa.array([text]))) <= 1
+    model = languages.train(pa.array(["der die das", "the of"]), ["de", "en"])
+    assert model.predict(*toxicity.text_buffer(pa.array([text])))[0] in ("de", "en")
+
+
+def test_models_without_labels_score_every_text_alike():
+    nothing, texts = (pa.array([], pa.string()), np.array([])), toxicity.text_buffer(pa.array(["some text", "", None]))
+    for module in (quality_classifier, toxicity):
+        assert module.train(*nothing).scores(*texts).tolist() == [0.5] * 3
+    found, sure = languages.train(nothing[0], []).predict(*texts)
+    assert found.tolist() == ["und"] * 3 and sure.tolist() == [0] * 3
+
+
 def held_out_accuracy(module, mark) -> float:
     model = module.train(*labelled(400, mark))
     column, labels = labelled(200, mark)

@@ -80,6 +80,8 @@ class LanguageModel:
         """The language of each row and how sure it is, from 0 to 1."""
         x = features(text, limits)
         names = sorted(self.families)
+        if not names:
+            return np.full(len(x), UNKNOWN, dtype=object), np.zeros(len(x))
         family, sure = self.vote(x, names)
         language = np.empty(len(x), dtype=object)
         for k, name in enumerate(names):
@@ -92,9 +94,10 @@ class LanguageModel:
 
 
 def train(texts: pa.Array, languages: list[str]) -> LanguageModel:
-    """Learn from texts and their languages."""
+    """Learn from texts and their languages; without any, every text is "und" with score 0."""
     data, limits = text_buffer(texts)
-    x = np.vstack([features(data[limits[a] : limits[b]], limits[a : b + 1] - limits[a]) for a, b in slices(limits)])
+    parts = [features(data[limits[a] : limits[b]], limits[a : b + 1] - limits[a]) for a, b in slices(limits)]
+    x = np.vstack([features(data[:0], limits[:1]), *parts])
     families: dict[str, list[str]] = {}
     for language in sorted(set(languages)):
         families.setdefault(family_of(language), []).append(language)

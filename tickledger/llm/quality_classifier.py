@@ -66,11 +66,11 @@ class QualityModel:
 
 
 def train(texts: pa.Array, good: np.ndarray, epochs: int = 250, rate: float = 0.01, decay: float = 1e-4) -> QualityModel:
-    """Learn from texts labelled 0 or 1 by gradient descent over all of them."""
+    """Learn from texts labelled 0 or 1 by gradient descent over all of them; without any, every score is 0.5."""
     text, limits = text_buffer(texts)
     cuts, rows = passages(limits, PASSAGE_BYTES)
     parts = [cuts[rows[a] : rows[b] + 1] for a, b in slices(limits)]
-    x = np.vstack([describe(text[part[0] : part[-1]], part - part[0]) for part in parts])
+    x = np.vstack([describe(text[:0], limits[:1]), *(describe(text[part[0] : part[-1]], part - part[0]) for part in parts)])
     random = np.random.default_rng(11)
     w = {
         "encode": random.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)),
@@ -83,6 +83,9 @@ def train(texts: pa.Array, good: np.ndarray, epochs: int = 250, rate: float = 0.
     }
     model = QualityModel({k: v.astype(np.float32) for k, v in w.items()})
     w = model.weights
+    if not len(good):
+        w["judge"][:] = 0
+        return model
     mean = {k: np.zeros_like(v) for k, v in w.items()}
     spread = {k: np.zeros_like(v) for k, v in w.items()}
     counts = np.diff(rows)

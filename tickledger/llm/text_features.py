@@ -25,7 +25,7 @@ def ngrams(text: np.ndarray, limits: np.ndarray, orders: tuple[int, ...], bucket
     ends = limits[1:]
     for n in range(1, max(orders) + 1):
         code = code * np.uint32(0x01000193)
-        code[: len(text) - n + 1] += letters[n - 1 :] + np.uint32(1)
+        code[: max(0, len(text) - n + 1)] += letters[n - 1 :] + np.uint32(1)
         if n in orders:
             mixed = code ^ (code >> np.uint32(15))
             bucket = (mixed * np.uint32(0x85EBCA6B) >> np.uint32(8)) % np.uint32(buckets - 1) + np.uint32(1)

@@ -31,7 +31,8 @@ def subwords(text: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
     space = (text <= 32).astype(np.int64)
     spaces = np.concatenate(([0], np.cumsum(space)))
     for n, bucket in zip(ORDERS, ngrams(text, limits, ORDERS, BUCKETS)):
-        inner = spaces[n - 1 :][: len(text) - n + 1] - spaces[1 :][: len(text) - n + 1]
+        starts = max(0, len(text) - n + 1)
+        inner = spaces[n - 1 :][:starts] - spaces[1:][:starts]
         bucket[: len(inner)][inner > 0] = 0
         yield bucket
 
