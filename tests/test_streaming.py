@@ -32,7 +32,11 @@ def test_watermarked_bars_close_hours_and_drop_late_legs(spark, tmp_path):
     _land(spark, feed, [_doc("f", "2024-01-02 09:50:00", "AAA", 100, 99.0), _doc("g", "2024-01-02 14:10:00", "BBB", 5, 60.0)])
 
     query = jobs.start_bars_watermark(
-        spark, sources.order_stream(spark, feed), str(tmp_path / "out"), str(tmp_path / "ckpt"), lateness="1 hour"
+        spark,
+        sources.order_stream(spark, feed, files_per_trigger=1),
+        str(tmp_path / "out"),
+        str(tmp_path / "ckpt"),
+        lateness="1 hour",
     )
     query.awaitTermination()
     rows = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())

@@ -1,7 +1,7 @@
 """Streams of order documents, index ticks and raw order lines from Parquet folders.
 
-Files are taken oldest first; `files_per_trigger` bounds how much one
-micro-batch reads, so a backlog is worked off in several batches.
+Files are taken oldest first. A micro-batch reads all that has landed, unless
+`files_per_trigger` bounds it to work off a backlog in several batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,13 @@ def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | Non
     return reader.load(path)
 
 
-def order_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def order_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream(spark, path, ORDER_DOCS, files_per_trigger)
 
 
-def tick_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def tick_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream(spark, path, INDEX_TICKS, files_per_trigger)
 
 
-def order_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def order_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream(spark, path, ORDER_JSON, files_per_trigger)
