@@ -9,7 +9,9 @@ from table_checks import assert_same_rows, duck, rows_of
 
 from tickledger.operators import bars, ingest
 from tickledger.plans import calendar, store
+from tickledger.plans.ingest import ingest_lines
 from tickledger.sources.tables import read_table
+from tickledger.streaming import sinks
 
 
 def test_extreme_legs_do_not_stop_the_bars(spark):
@@ -58,6 +60,38 @@ def test_only_lines_of_one_json_object_are_orders(spark):
     }
 
 
+def test_ingest_stores_orders_and_quarantined_lines_apart(spark, tmp_path):
+    lines = spark.createDataFrame([(i, body) for i, (body, _, _) in enumerate(LINES)], "line_id long, body string")
+    for _ in range(2):  # the second run replaces the first
+        stored = ingest_lines(lines, str(tmp_path))
+    assert sorted(path.name for path in (tmp_path / "order_lines").glob("valid=*")) == ["valid=false", "valid=true"]
+    assert {row.line_id for row in ingest.valid_orders(stored).collect()} == {i for i, line in enumerate(LINES) if line[1]}
+    assert {row.line_id: row.body for row in ingest.quarantined_lines(stored).collect()} == {
+        i: body for i, (body, valid, _) in enumerate(LINES) if not valid
+    }
+    assert ingest.valid_orders(ingest_lines(lines.where("false"), str(tmp_path))).count() == 0
+
+
+def test_a_merge_that_fails_halfway_loses_no_month(spark, sf0001, tmp_path, monkeypatch):
+    path = str(tmp_path / "facts")
+    orders, companies, ticks = (read_table(spark, sf0001, name) for name in ("order_docs", "companies", "index_ticks"))
+    early = F.col("received_at") < "2024-06-15"
+    complete = rows_of(store.fact_columns(store.build_facts_table(spark, sf0001, str(tmp_path / "complete"))))
+    store.write_facts(store.compute_facts(orders.where(early), companies, ticks), path)
+
+    def crash(rows, table, ts):
+        (tmp_path / "facts" / "month=2024-06").rename(tmp_path / "lost")
+        raise RuntimeError("crash")
+
+    merge = lambda new: store.merge_orders_into_facts(spark, path, new, orders, companies, ticks)
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "replace_months", crash)
+        with pytest.raises(RuntimeError):
+            merge(orders.where(~early))
+    merge(orders.where("false"))
+    assert_same_rows(rows_of(store.fact_columns(store.read_facts(spark, path))), complete)
+
+
 def test_a_month_rebuilt_without_rows_loses_its_old_ones(spark, sf0001, tmp_path):
     path = str(tmp_path / "facts")
     before = store.build_facts_table(spark, sf0001, path).groupBy("month").count().collect()

@@ -1,9 +1,7 @@
 """Ingesting raw JSON Lines exports of order documents."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickledger.operators import ingest
 from tickledger.session import run_dir
@@ -11,29 +9,23 @@ from tickledger.sources.tables import read_table
 
 
 def ingest_lines(lines: DataFrame, out: str) -> DataFrame:
-    """Parse `lines` once, store valid documents at `<out>/orders` and the rest at `<out>/quarantine`.
+    """Parse `lines` in one pass into the table `<out>/order_lines`, and return it.
 
-    Returns the stored documents. The parsed lines are kept (memory, then
-    disk) so each line is parsed once, and the two writes run as concurrent
-    Spark jobs.
+    The table is partitioned by `valid`: `operators.ingest.valid_orders` takes
+    the order documents from it and `quarantined_lines` the other lines, and
+    each reads only its own folder. Only quarantined lines keep their text.
     """
-    parsed = ingest.parse_order_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    outputs = [
-        (ingest.valid_orders(parsed), f"{out}/orders"),
-        (ingest.quarantined_lines(parsed), f"{out}/quarantine"),
-    ]
-    try:
-        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            list(pool.map(lambda item: item[0].write.mode("overwrite").parquet(item[1]), outputs))
-    finally:
-        parsed.unpersist()
-    return lines.sparkSession.read.parquet(f"{out}/orders")
+    path = f"{out}/order_lines"
+    parsed = ingest.parse_order_lines(lines).withColumn("body", F.when(~F.col("valid"), F.col("body")))
+    written = parsed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    written.partitionBy("valid").parquet(path)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def ingest_order_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse the raw order_json lines: store parsed documents and quarantined lines, return the documents."""
     path = out or run_dir(spark, "ingested_orders")
-    return ingest_lines(read_table(spark, folder, "order_json"), path)
+    return ingest.valid_orders(ingest_lines(read_table(spark, folder, "order_json"), path))
 
 
 _VALID_CTE = r"""lines AS (

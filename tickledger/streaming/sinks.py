@@ -1,11 +1,11 @@
-"""Idempotent micro-batch sinks for stream results.
+"""Replacing months of stored tables, and idempotent micro-batch sinks built on it.
 
 `upsert_months` replaces the rows of the given keys inside the months they
 fall in and leaves every other month's files untouched. Replaying a batch
 applies the same absolute values again, so a batch committed twice (after a
 failure between write and commit) leaves the same table. The new months are
 written in full beside the table before the old ones are touched: after a crash
-in the middle of the exchange, the next upsert finishes it first.
+in the middle of the exchange, the next change to the table finishes it first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def _prepared(path: str) -> str:
     return f"{path.rstrip('/')}_prepared"
 
 
-def finish_upsert(spark: SparkSession, path: str, schema: T.StructType, ts: str = "datetime") -> None:
+def finish_exchange(spark: SparkSession, path: str, schema: T.StructType, ts: str = "datetime") -> None:
     """Put prepared months into the table at `path`, if a complete set of them is waiting."""
     prepared = _prepared(path)
     if not table_exists(spark, f"{prepared}/_SUCCESS"):
@@ -46,6 +46,12 @@ def finish_upsert(spark: SparkSession, path: str, schema: T.StructType, ts: str
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(prepared)
 
 
+def exchange_months(rows: DataFrame, path: str, schema: T.StructType, ts: str = "datetime") -> None:
+    """Replace the months of `rows` in the table at `path`; `rows` may be derived from that table."""
+    rows.select(schema.names).write.mode("overwrite").parquet(_prepared(path))
+    finish_exchange(rows.sparkSession, path, schema, ts)
+
+
 def upsert_months(
     spark: SparkSession,
     path: str,
@@ -59,7 +65,7 @@ def upsert_months(
     Returns the months that were rewritten (a handful per batch: the months
     of the hours the batch touched).
     """
-    finish_upsert(spark, path, schema, ts)
+    finish_exchange(spark, path, schema, ts)
     rows = updates.select([F.col(f.name) for f in schema.fields]).withColumn("month", month_label(F.col(ts)))
     rows = rows.persist()
     months = sorted(r["month"] for r in rows.select("month").distinct().collect())
@@ -74,17 +80,21 @@ def upsert_months(
         merged = kept.unionByName(rows)
     else:
         merged = rows
-    merged.select(schema.names).write.mode("overwrite").parquet(_prepared(path))
-    finish_upsert(spark, path, schema, ts)
+    exchange_months(merged, path, schema, ts)
     rows.unpersist()
     return months
 
 
 def replace_months(df: DataFrame, path: str, ts: str = "datetime") -> None:
-    """Replace, in the month-partitioned table at `path`, every month present in `df`."""
+    """Replace, in the month-partitioned table at `path`, every month present in `df`.
+
+    Each file is sorted by time and, where there is one, ticker.
+    """
+    order = [ts, *(name for name in df.columns if name == "ticker")]
     (
         df.withColumn("month", month_label(F.col(ts)))
-        .repartitionByRange(ts)
+        .repartitionByRange(*order)
+        .sortWithinPartitions("month", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
