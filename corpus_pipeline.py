@@ -17,6 +17,7 @@ from tickledger.sources.tables import table_path
 
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.7
+LEAST_SIMILAR_PERCENT = 80
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    groups = near_duplicates.near_duplicates(docs, LEAST_SIMILAR_PERCENT)
+    dropped = groups.where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

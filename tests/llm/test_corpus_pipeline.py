@@ -71,6 +71,15 @@ def test_each_stage_decides_on_all_that_the_one_before_kept(spark, corpus):
     assert ids(packed) == ids(docs)
 
 
+def test_near_copies_go_from_a_similarity_of_four_fifths_on(spark, corpus):
+    first, other = prose(104).split(), prose(104).split()
+    # Each changed word changes 5 of 100 shingles: 90 of 110 are shared after two, 85 of 115 after three.
+    near = [f"changed{i}" if i in (30, 70) else word for i, word in enumerate(first)]
+    far = [f"changed{i}" if i in (20, 50, 80) else word for i, word in enumerate(other)]
+    docs = spark.createDataFrame([row(i, " ".join(words)) for i, words in enumerate((first, near, other, far))], COLUMNS)
+    assert ids(dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, corpus)) == {0, 2, 3}
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_empty_and_unlabelled_tables(spark, corpus, tmp_path, name, stage):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")

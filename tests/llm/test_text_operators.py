@@ -150,8 +150,8 @@ def test_repeats_match_a_scan_of_all_windows(documents):
     assert sum(gone for _, gone, _ in expected.values()) > 100
 
 
-@pytest.mark.parametrize("blocks", [None, (3, 500)])
-def test_near_duplicates_match_all_pairs(documents, monkeypatch, blocks):
+@pytest.mark.parametrize("blocks,percent", [(None, 85), ((3, 500), 85), (None, 80)])
+def test_near_duplicates_match_all_pairs(documents, monkeypatch, blocks, percent):
     if blocks:  # groups are then cut and compared in several cells
         monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", blocks[0])
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", blocks[1])
@@ -163,10 +163,10 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch, blocks):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
     expected = {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
-    assert by_id(near_duplicates.near_duplicates(documents), "n_shingles", "component_id", "kept") == expected
+    assert by_id(near_duplicates.near_duplicates(documents, percent), "n_shingles", "component_id", "kept") == expected
     assert max(Counter(group.values()).values()) >= 12
 
 

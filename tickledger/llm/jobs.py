@@ -124,7 +124,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and the one document kept of each group."""
-    return near.near_duplicates(_documents(spark, folder))
+    return near.near_duplicates(_documents(spark, folder), min_percent=85)
 
 
 def similar_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles are almost the same.
 
 Two documents are linked if their sets of 5-word shingles have a Jaccard
-similarity of 0.85 or more; a group is all that links connect. Equal sets are
+similarity of at least a given percentage; a group is all that links connect. Equal sets are
 one candidate, so copies cost nothing beyond the first steps. One pass over a
 text gives its whole minhash signature (one permutation, cut into bins; empty
 bins borrow from full ones). Sets that agree in a band of the signature meet in
@@ -27,11 +27,10 @@ from tickledger.llm.word_hashes import range_hashes, mix, words
 from tickledger.session import ensure_checkpoint_dir
 
 SHINGLE = 5
-MIN_PERCENT = 85
+BINS = 140
 
-# 28 bands of 5 bins: a pair at the least similarity misses all of them once in 14 million times.
-BANDS, BAND_BINS = 28, 5
-BINS = BANDS * BAND_BINS
+# How often a pair at the least similarity may agree in no band of its signatures.
+MISSED = 1e-7
 
 # Compared at once: signatures of a bucket, and shingles of a group.
 BLOCK_SIGNATURES = 2_000
@@ -82,8 +81,18 @@ def signatures(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(found).reshape(rows, BINS)
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint, band hashes and a byte of each bin for every document's shingle set."""
+def band_width(min_percent: int) -> int:
+    """Bins in a band: as many as still bring pairs at the least similarity together, as wide bands meet less by chance.
+
+    For 85 percent these are 28 bands of 5 bins, for 80 percent 35 bands of 4.
+    """
+    widths = [width for width in range(BINS, 0, -1) if BINS % width == 0]
+    return next((width for width in widths if (1 - (min_percent / 100) ** width) ** (BINS // width) <= MISSED), 1)
+
+
+def describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Size, fingerprint, hashes of bands of `width` bins and a byte of each bin for every document's shingle set."""
+    n_bands = BINS // width
     for batch in batches:
         for first, codes, bounds in shingle_sets(batch.column("text")):
             rows, sizes = len(bounds) - 1, np.diff(bounds)
@@ -92,10 +101,10 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(codes + np.uint64(salt)))))
                 prints.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
             signature = signatures(codes, bounds)
-            band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (rows, BANDS))
-            for i in range(BAND_BINS):
-                band = mix(band * np.uint64(0x9E3779B97F4A7C15) + signature[:, i::BAND_BINS])
-            bands = pa.ListArray.from_arrays(np.arange(0, rows * BANDS + 1, BANDS, dtype=np.int32), band.view(np.int64).ravel())
+            band = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), (rows, n_bands))
+            for i in range(width):
+                band = mix(band * np.uint64(0x9E3779B97F4A7C15) + signature[:, i::width])
+            bands = pa.ListArray.from_arrays(np.arange(0, rows * n_bands + 1, n_bands, dtype=np.int32), band.view(np.int64).ravel())
             sketch = (signature & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -134,11 +143,11 @@ def stars(cells: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarr
     return tuple(np.concatenate(side) for side in zip(*edges))
 
 
-def likely_links(bundle: pa.Table) -> pa.Table:
+def likely_links(bundle: pa.Table, min_percent: int) -> pa.Table:
     """Stars of sets whose signatures agree in so many bins that the sets may be linked."""
     ids, sizes = bundle["id"].to_numpy(), bundle["n_shingles"].to_numpy()
     sketch = np.frombuffer(b"".join(bundle["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BINS)
-    least = MIN_PERCENT / 100
+    least = min_percent / 100
     # Five standard deviations below the least similarity; small sets fill few bins.
     needed = least - 5 * np.sqrt(least * (1 - least) / np.minimum(sizes, BINS))
 
@@ -150,7 +159,7 @@ def likely_links(bundle: pa.Table) -> pa.Table:
     return pa.table({"a": ids[a], "b": ids[b]})
 
 
-def confirmed_links(bundle: pa.Table) -> pa.Table:
+def confirmed_links(bundle: pa.Table, min_percent: int) -> pa.Table:
     """Stars of sets that are linked by their full shingle sets."""
     ids, cells = bundle["id"].to_numpy(), bundle["cell"].to_numpy()
     sizes = bundle["n_shingles"].to_numpy()
@@ -170,7 +179,7 @@ def confirmed_links(bundle: pa.Table) -> pa.Table:
         marked[centres] = True
         shared = np.add.reduceat(marked[members(b)].astype(np.int64), np.cumsum(sizes[b]) - sizes[b])
         marked[centres] = False
-        return 100 * shared >= MIN_PERCENT * (sizes[a] + sizes[b] - shared)
+        return 100 * shared >= min_percent * (sizes[a] + sizes[b] - shared)
 
     a, b = stars(cells, linked)
     return pa.table({"a": ids[a], "b": ids[b]})
@@ -192,8 +201,8 @@ def in_cells(members: DataFrame, weight: str, block: int, bundles: int) -> DataF
     return dealt.withColumn("cell", cell).withColumn("bundle", F.pmod("cell", F.lit(bundles))).drop("own", "other", "total", "gathering")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Find every document's group of near duplicates.
+def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
+    """Find every document's group of near duplicates, linked at a similarity of `min_percent` or more.
 
     Takes doc_id and text (other columns are ignored; A-Z reads as a-z) and
     returns, for each row, doc_id, n_shingles, component_id (the smallest doc_id
@@ -204,17 +213,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     schema = "doc_id long, n_shingles long, print1 long, print2 long, bands array<long>, sketch binary"
-    described = documents.select("doc_id", "text").mapInArrow(describe, schema).checkpoint()
+    width = band_width(min_percent)
+    described = documents.select("doc_id", "text").mapInArrow(lambda batches: describe(batches, width), schema).checkpoint()
 
     prints = ["print1", "print2", "n_shingles"]
     first = F.min(F.struct("doc_id", "bands", "sketch")).alias("first")
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(first)
     sets = sets.select(*prints, F.col("first.doc_id").alias("id"), "first.bands", "first.sketch").checkpoint()
 
-    bundles = 1 + sets.count() * BANDS // BUNDLE_SIGNATURES
+    bundles = 1 + sets.count() * (BINS // width) // BUNDLE_SIGNATURES
     in_buckets = sets.select("id", F.explode("bands").alias("gathering"))
     cells = in_cells(in_buckets.withColumn("one", F.lit(1)), "one", BLOCK_SIGNATURES, bundles).drop("one")
-    likely = cells.join(sets.select("id", "n_shingles", "sketch"), "id").groupBy("bundle").applyInArrow(likely_links, "a long, b long")
+    sketches = cells.join(sets.select("id", "n_shingles", "sketch"), "id")
+    likely = sketches.groupBy("bundle").applyInArrow(lambda bundle: likely_links(bundle, min_percent), "a long, b long")
     groups = connected_components(likely).withColumnRenamed("node", "id").withColumnRenamed("component", "gathering")
 
     sizes = groups.join(sets.select("id", "n_shingles"), "id")
@@ -232,7 +243,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups.select("id"), "id", "left_semi")
     texts = texts.mapInArrow(full_sets, "id long, n_shingles long, shingles binary")
-    links = cells.join(texts, "id").groupBy("bundle").applyInArrow(confirmed_links, "a long, b long")
+    links = cells.join(texts, "id").groupBy("bundle").applyInArrow(lambda bundle: confirmed_links(bundle, min_percent), "a long, b long")
     components = connected_components(links)
 
     named = sets.join(components, F.col("id") == F.col("node"), "left").select(
