@@ -136,7 +136,8 @@ def test_differencing_balances_windows():
     assert max(sums) - min(sums) < 20
 
 
-def test_repeats_match_a_scan_of_all_windows(documents):
+def scan_for_repeats(documents) -> dict:
+    """What removing repeats should return, from a scan of all windows."""
     seen, expected = set(), {}
     for doc_id, (text,) in sorted(by_id(documents, "text").items()):
         words, gone = words_of(text), set()
@@ -146,10 +147,36 @@ def test_repeats_match_a_scan_of_all_windows(documents):
                 gone.update(range(i, i + 20))
             seen.add(window)
         expected[doc_id] = (len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode())
+    return expected
+
+
+def test_repeats_match_a_scan_of_all_windows(documents):
+    expected = scan_for_repeats(documents)
     assert by_id(repeats.remove_repeats(documents), "n_words", "n_removed", "text") == expected
     assert sum(gone for _, gone, _ in expected.values()) > 100
 
 
+def test_words_in_every_document_crowd_no_bucket(spark, monkeypatch):
+    compare = repeats.compare
+
+    def compare_few(bucket):
+        windows = repeats.unpack(bucket)[0]["count"].sum()
+        assert windows < 6000, f"{windows} windows in one bucket"
+        return compare(bucket)
+
+    monkeypatch.setattr(repeats, "compare", compare_few)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "CROWD", 2000, raising=False)
+    name = "extraordinarilylongname and others"
+    rows = [(i, f"{prose(25)} {name} {prose(25)}") for i in range(600)]
+    passage = f"{prose(12)} {name} {prose(12)}"
+    rows += [(600 + i, f"{prose(15)} {passage} {prose(15)}") for i in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).checkpoint()
+    expected = scan_for_repeats(frame)
+    assert by_id(repeats.remove_repeats(frame), "n_words", "n_removed", "text") == expected
+    assert sum(gone for _, gone, _ in expected.values()) >= 19 * 27
+
+
 @pytest.mark.parametrize("blocks,percent", [(None, 85), ((3, 500), 85), (None, 80)])
 def test_near_duplicates_match_all_pairs(documents, monkeypatch, blocks, percent):
     if blocks:  # groups are then cut and compared in several cells

@@ -9,6 +9,10 @@ sorting finds the first of all equal windows.
 Each task first compares the documents that it reads with one another and sends
 only the first of equal windows, so that a passage or document that is copied
 everywhere reaches its bucket once for some megabytes of text, not once a copy.
+
+Words that many documents hold, such as a name in a footer, can be the minimiser
+of millions of different windows. The windows of such a crowded minimiser travel
+one by one, as hashes, to buckets that follow from the whole window.
 """
 
 from collections.abc import Iterator
@@ -27,10 +31,14 @@ WINDOW = 20
 SEED_WORDS = 3
 BUCKET_BYTES = 8_000_000
 COMPARED_BYTES = 2_000_000
+COUNTED_BYTES = 16_000_000
+CROWD = 500_000  # windows that one minimiser may bring to a bucket
 
 # Stretches of windows: document (id and text hash), first window, number of windows, bytes of text.
 SPANS = {"doc_id": np.int64, "text_key": np.int64, "start": np.int32, "count": np.int32, "bytes": np.int32}
-SENT = "bucket long, repeats boolean, spans long, size long, packed binary"
+# What a row for a bucket holds: windows as text, windows as hashes, or repeats that are already known.
+TEXT, HASHED, KNOWN = range(3)
+SENT = "bucket long, kind long, spans long, size long, packed binary"
 CODEC = pa.Codec("zstd", compression_level=3)
 
 
@@ -70,8 +78,8 @@ def stretches(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, n))
 
 
-def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows for each bucket: stretches of windows to compare there, and repeats that are already known."""
+def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, dict[str, np.ndarray]]]:
+    """The windows of each slice of texts, and whether an earlier one of the slice is equal."""
     for batch in batches:
         batch = batch.take(pc.sort_indices(batch.column("doc_id")))
         ids, keys = (batch.column(name).to_numpy() for name in ("doc_id", "text_key"))
@@ -90,29 +98,70 @@ def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
                 repeat[order] = later(codes[order], place[order])
             else:
                 repeat = later(codes, place)
-            seed = minimisers(part)[at]
-            first, count = stretches(row, np.where(repeat, 0, seed), repeat, start - np.arange(len(start)))
-            begins, ends = part.starts[at[first]], part.ends[at[first] + count + WINDOW - 2]
-            known = repeat[first]
-            values = [doc_id[first], text_key[first], start[first], count, np.where(known, 0, ends - begins)]
-            bucket = (mix(seed[first]) % np.uint64(buckets)).astype(np.int64)
-            bucket[known] = bucket[0]  # what is known needs no particular bucket
-            text = memoryview(part.text)
-            order = np.lexsort((bucket, known))
-            rows = []
-            for a, n in zip(*stretches(known[order], bucket[order])):
-                here = order[a : a + n]
-                packed = [value[here].astype(kind).tobytes() for value, kind in zip(values, SPANS.values())]
-                if not known[here[0]]:
-                    packed += [text[b:e] for b, e in zip(begins[here].tolist(), ends[here].tolist())]
-                packed = b"".join(packed)
-                rows.append((bucket[here[0]], known[here[0]], n, len(packed), CODEC.compress(packed, asbytes=True)))
-            names, kinds = ["bucket", "repeats", "spans", "size", "packed"], [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            yield part, {"at": at, "codes": codes, "row": row, "start": start, "doc_id": doc_id, "text_key": text_key, "repeat": repeat}
+
+
+def count_windows(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """How many windows the minimisers have that have `share` windows or more for each byte of the text counted at once."""
+
+    def counted() -> pa.RecordBatch:
+        minimiser, n = np.unique(np.concatenate(seeds), return_counts=True)
+        often = n >= share * size
+        return pa.RecordBatch.from_arrays([pa.array(minimiser[often].view(np.int64)), pa.array(n[often])], ["minimiser", "windows"])
+
+    seeds, size = [], 0
+    for part, windows in compared(batches):
+        seeds.append(minimisers(part)[windows["at"][~windows["repeat"]]])
+        size += len(part.text)
+        if size >= COUNTED_BYTES:
+            yield counted()
+            seeds, size = [], 0
+    if seeds:
+        yield counted()
+
+
+def crowded_minimisers(held: DataFrame, size: int) -> np.ndarray:
+    """All minimisers of CROWD windows or more, and none of less than half as many; `size` is the bytes of text.
+
+    What the tasks leave out as rare adds up to less than half a crowd for any minimiser.
+    """
+    counts = held.mapInArrow(lambda batches: count_windows(batches, CROWD / 2 / size), "minimiser long, windows long")
+    crowded = counts.groupBy("minimiser").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= CROWD / 2)
+    return np.array([row.minimiser for row in crowded.collect()], dtype=np.int64).view(np.uint64)
+
+
+def send(batches: Iterator[pa.RecordBatch], buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows for each bucket: stretches of windows to compare there, and repeats that are already known."""
+    for part, windows in compared(batches):
+        at, codes, row, start, doc_id, text_key, repeat = windows.values()
+        seed = minimisers(part)[at]
+        kind = np.where(repeat, KNOWN, np.where(np.isin(seed, crowded), HASHED, TEXT))
+        seed = np.where(kind == HASHED, codes, seed)
+        # Neighbours with equal hashes are repeats, so a hashed window is a stretch of its own.
+        first, count = stretches(row, np.where(repeat, 0, seed), kind, start - np.arange(len(start)))
+        begins, ends = part.starts[at[first]], part.ends[at[first] + count + WINDOW - 2]
+        kind = kind[first]
+        values = [doc_id[first], text_key[first], start[first], count, np.where(kind == TEXT, ends - begins, 0)]
+        bucket = (mix(seed[first]) % np.uint64(buckets)).astype(np.int64)
+        bucket[kind == KNOWN] = bucket[0]  # what is known needs no particular bucket
+        text = memoryview(part.text)
+        order = np.lexsort((bucket, kind))
+        rows = []
+        for a, n in zip(*stretches(kind[order], bucket[order])):
+            here = order[a : a + n]
+            packed = [value[here].astype(type_).tobytes() for value, type_ in zip(values, SPANS.values())]
+            if kind[here[0]] == TEXT:
+                packed += [text[b:e] for b, e in zip(begins[here].tolist(), ends[here].tolist())]
+            elif kind[here[0]] == HASHED:
+                packed.append(codes[first[here]].tobytes())
+            packed = b"".join(packed)
+            rows.append((bucket[here[0]], kind[here[0]], n, len(packed), CODEC.compress(packed, asbytes=True)))
+        names, types = ["bucket", "kind", "spans", "size", "packed"], [pa.int64()] * 4 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def unpack(rows: pa.Table) -> tuple[dict[str, np.ndarray], bytes]:
-    """The stretches of windows in some rows and, one after another, their texts."""
+    """The stretches of windows in some rows and, one after another, their texts or hashes."""
     columns, texts = {name: [] for name in SPANS}, []
     for n, size, packed in zip(*(rows[name].to_pylist() for name in ("spans", "size", "packed"))):
         data, at = CODEC.decompress(packed, size, asbytes=True), 0
@@ -125,19 +174,20 @@ def unpack(rows: pa.Table) -> tuple[dict[str, np.ndarray], bytes]:
 
 def compare(bucket: pa.Table) -> pa.Table:
     """The repeats of one bucket, as stretches of windows."""
-    found = [unpack(bucket.filter(bucket["repeats"]))[0]]
-    spans, text = unpack(bucket.filter(pc.invert(bucket["repeats"])))
-    if text:
+    (spans, text), (hashed, hashes), (known, _) = (unpack(bucket.filter(pc.equal(bucket["kind"], kind))) for kind in (TEXT, HASHED, KNOWN))
+    found = [known]
+    if text or hashes:
         offsets = np.concatenate(([0], np.cumsum(spans["bytes"])))
         column = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-        codes, span = [], []
+        codes, span = [], [np.empty(0, dtype=np.int64)]
         for part in words(column, limit=COMPARED_BYTES, rows=len(offsets)):
             at, code = part.runs(WINDOW)
             codes.append(code)
             span.append(part.first + np.searchsorted(part.bounds, at, side="right") - 1)
-        codes, span = np.concatenate(codes), np.concatenate(span)
+        codes, span = np.concatenate([*codes, np.frombuffer(hashes, dtype=np.uint64)]), np.concatenate(span)
         start = spans["start"][span] + np.arange(len(span)) - np.searchsorted(span, span)
-        doc_id, text_key = spans["doc_id"][span], spans["text_key"][span]
+        start = np.concatenate((start, hashed["start"]))
+        doc_id, text_key = (np.concatenate((spans[name][span], hashed[name])) for name in ("doc_id", "text_key"))
         order = np.lexsort((text_key, start, doc_id))
         codes, start, doc_id, text_key = codes[order], start[order], doc_id[order], text_key[order]
         places = np.cumsum(np.concatenate(([0], (np.diff(doc_id) != 0) | (np.diff(start) != 0))))
@@ -186,8 +236,9 @@ def remove_repeats(documents: DataFrame, carry: list[str] | None = None) -> Data
     held = rows.select("doc_id", "text", "text_key").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // BUCKET_BYTES)
+    crowded = crowded_minimisers(held, size) if buckets > 1 else np.empty(0, dtype=np.uint64)
     repeats = (
-        held.mapInArrow(lambda batches: send(batches, buckets), SENT)
+        held.mapInArrow(lambda batches: send(batches, buckets, crowded), SENT)
         .groupBy("bucket")
         .applyInArrow(compare, "doc_id long, text_key long, start long, count long")
         .groupBy("doc_id", "text_key")
