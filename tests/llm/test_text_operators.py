@@ -256,8 +256,9 @@ def test_search_matches_scoring_every_document(documents):
         assert {round(scores[i], 2) for i in found[query]} == {round(scores[i], 2) for i in best}
 
 
-def labelled(n: int, mark) -> tuple[pa.Array, np.ndarray]:
-    labels = np.arange(n) % 2
+def labelled(n: int, mark, percent: int = 50) -> tuple[pa.Array, np.ndarray]:
+    """Texts of which `percent` percent are marked 1, evenly spread."""
+    labels = np.diff(np.arange(n + 1) * percent // 100)
     return pa.array([mark(prose(80), label) for label in labels]), labels.astype(float)
 
 
@@ -278,8 +279,8 @@ def test_models_without_labels_score_every_text_alike():
     assert found.tolist() == ["und"] * 3 and sure.tolist() == [0] * 3
 
 
-def held_out_accuracy(module, mark) -> float:
-    model = module.train(*labelled(400, mark))
+def held_out_accuracy(module, mark, percent: int = 50) -> float:
+    model = module.train(*labelled(400, mark, percent))
     column, labels = labelled(200, mark)
     data, limits = toxicity.text_buffer(column)
     return ((model.scores(data, limits) >= 0.5) == labels).mean()
@@ -289,10 +290,19 @@ def test_quality_is_learned_from_whole_documents():
     assert held_out_accuracy(quality_classifier, lambda text, good: text if good else text.upper().replace(" ", "!! ")) > 0.97
 
 
-def test_toxic_words_are_found_in_new_spellings():
+@pytest.mark.parametrize("percent", [10, 50, 60, 70])
+def test_toxic_words_are_found_in_new_spellings(percent):
     # "grumblefoo" is an insult made up for the test; each text spells it with another ending.
     insult = lambda text, toxic: f"{text} grumblefoo{random.choice(WORDS)} {prose(40)}" if toxic else text
-    assert held_out_accuracy(toxicity, insult) > 0.97
+    assert held_out_accuracy(toxicity, insult, percent) > 0.97
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = languages.train(pa.array(["der die das", "the of"]), ["de", "en"])
+    texts = [None, "", "½ ²", "Ⅷ", "12_3 !", "文", "1 a"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(languages.identify_languages(frame, model), "lang_pred")
+    assert [found[i][0] == "und" for i in range(len(texts))] == [True] * 5 + [False] * 2
 
 
 def test_languages_are_told_apart_within_families():

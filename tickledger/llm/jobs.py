@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tickledger.llm import (
     byte_pairs,
+    filter_audit,
     languages,
+    main_text,
     near_duplicates as near,
     packing,
     quality_classifier,
     quality_rules,
     repeats,
     search,
+    target_sampling,
     token_counts,
     toxicity,
 )
@@ -131,3 +134,20 @@ def similar_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     """The k documents most similar to each hundredth document, by BM25 over its whole text."""
     documents = _documents(spark, folder)
     return search.search(documents, documents.where("doc_id % 100 = 0"), k)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark, with every document's score."""
+    return target_sampling.sample_like(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    texts = main_text.main_texts(spark.read.parquet(table_path(folder, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, step by step, in every order of the filters."""
+    failures = filter_audit.text_failures(spark.read.parquet(table_path(folder, "documents")))
+    return filter_audit.audit(failures, spark.read.parquet(table_path(folder, "labels")))

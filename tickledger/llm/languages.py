@@ -6,7 +6,6 @@ choose the family, one for each pair of families, and then the language, one
 for each pair of languages in the family.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -29,8 +28,6 @@ FAMILIES = {
     "slavic": ["be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def family_of(language: str) -> str:
     return next((family for family, members in FAMILIES.items() if language in members), language)
@@ -124,7 +121,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             for a, b in slices(bounds):
                 part = batch.slice(a, b - a)
                 languages, scores = model.predict(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
-                blank = [not _LETTER.search(text or "") for text in part.column("text").to_pylist()]
+                blank = [not any(map(str.isalpha, text or "")) for text in part.column("text").to_pylist()]
                 languages[blank], scores[blank] = UNKNOWN, 0.0
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],

@@ -60,8 +60,8 @@ class ToxicityModel:
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, rate: float = 0.5) -> ToxicityModel:
     """Learn embeddings and softmax from texts labelled 0 or 1; without both labels, every score is the base rate.
 
-    Vectors start out along one axis, at the log odds of meeting their n-gram in
-    toxic documents. N-grams that tell too little stay at zero, so that the
+    Vectors start out along one axis, at the log of how much an n-gram raises the
+    odds of a toxic document. N-grams that tell too little stay at zero, so that the
     model doesn't learn single documents by heart.
     """
     text, limits = text_buffer(texts)
@@ -87,7 +87,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, rate: float = 0
         for i in range(a, b):
             met[int(toxic[i]), np.unique(bucket[limits[i] - limits[a] : limits[i + 1] - limits[a]])] += 1
     sizes = np.maximum(1, sizes)
-    odds = np.log((met[1] + PRIOR * share) / (share * met.sum(axis=0) + PRIOR * share))
+    odds = np.log((met[1] + PRIOR * share) / (met[0] + PRIOR * (1 - share))) - np.log(share / (1 - share))
     telling = np.abs(odds) >= LEAST_ODDS
     telling[0] = False
     odds[~telling] = 0
