@@ -26,8 +26,8 @@ def _priced() -> F.Column:
     return F.col("shares").isNotNull() & F.col("price").isNotNull()
 
 
-def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
-    """Per (datetime, ticker): volume, exact and double notional, priced leg count.
+def bar_sums(trades: DataFrame, price: str = "price", by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (datetime, ticker) and columns in `by`: volume, exact and double notional, priced leg count.
 
     `trades` has timestamp, ticker, shares and a price column named `price`.
     Legs with NULL time or NULL ticker are left out. The exact notional is
@@ -42,7 +42,7 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
         legs = legs.withColumnRenamed(price, "_price").drop("price").withColumnRenamed("_price", "price")
     legs = legs.withColumn("price", usable_price(F.col("price")))
     high, mid, low = notional_limbs(F.col("shares"), F.col("price"))
-    sums = legs.groupBy(hour_start(F.col("timestamp")).alias("datetime"), "ticker").agg(
+    sums = legs.groupBy(hour_start(F.col("timestamp")).alias("datetime"), "ticker", *by).agg(
         F.sum("shares").cast("bigint").alias("volume"),
         F.sum(F.when(_priced(), high)).alias("_high"),
         F.sum(F.when(_priced(), mid)).alias("_mid"),
@@ -54,6 +54,7 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
     return sums.select(
         "datetime",
         "ticker",
+        *by,
         "volume",
         limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low"), F.col("_large")).alias("notional"),
         "notional_double",
@@ -61,6 +62,16 @@ def bar_sums(trades: DataFrame, price: str = "price") -> DataFrame:
     )
 
 
+def combined_sums(sums: DataFrame) -> DataFrame:
+    """Bar sums of several parts of the trades (see `by` of `bar_sums`) as those of all."""
+    return sums.groupBy("datetime", "ticker").agg(
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.try_sum("notional").cast("decimal(38,6)").alias("notional"),
+        F.sum("notional_double").alias("notional_double"),
+        F.sum("priced_legs").alias("priced_legs"),
+    )
+
+
 def _vwap_double() -> F.Column:
     ok = (F.col("volume") != 0) & (F.col("priced_legs") > 0)
     return F.when(ok, F.try_divide(F.col("notional_double"), F.col("volume")))

@@ -13,7 +13,7 @@ One grain-parameterized rollup serves days, months and quarters.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.numeric import exact_mean_2, to_cents_decimal
@@ -86,6 +86,25 @@ def rollup(facts: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def moving_averages(daily: DataFrame, spans: tuple[int, ...] = (5, 20)) -> DataFrame:
+    """The daily report's prices with their means over the latest `spans` rows of the same ticker and company.
+
+    A row without a price takes up a place but doesn't count in the mean. A mean
+    is NULL until there are enough rows, and where none of them has a price.
+    Means of the rounded prices are exact, then rounded half away from zero to
+    cents. A window holds one row per trading day.
+    """
+    history = Window.partitionBy("ticker", "company_name").orderBy("date")
+    price = to_cents_decimal(F.col("avg_price"))
+
+    def mean(span: int) -> Column:
+        latest = history.rowsBetween(1 - span, 0)
+        full = F.count(F.lit(1)).over(latest) == span
+        return F.when(full, exact_mean_2(F.sum(price).over(latest), F.count(price).over(latest))).alias(f"ma_{span}")
+
+    return daily.select("date", "ticker", "company_name", "avg_price", *map(mean, spans))
+
+
 def hourly_rows(facts: DataFrame) -> DataFrame:
     """The hourly report without ordering: hour as text, price renamed to avg_price."""
     return facts.select(

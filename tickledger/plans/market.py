@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickledger.operators import bars, reports, trades
+from tickledger.operators import analytics, bars, reports, trades
 from tickledger.plans.oracle_sql import (
     BAR_SUMS_CTE,
     BARS_CTE,
@@ -11,6 +11,7 @@ from tickledger.plans.oracle_sql import (
     QUARTER_LABEL,
     WITH_FACTS,
     rollup_sql,
+    round_cents,
 )
 from tickledger.session import ensure_checkpoint_dir, use_utc
 from tickledger.sources.tables import read_table
@@ -121,6 +122,16 @@ def report_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_weekly(load_facts(spark, folder))
 
 
+def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prices with their means over the latest 5 and 20 trading days."""
+    return reports.moving_averages(reports.rollup(load_facts(spark, folder), "daily"))
+
+
+def market_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Beta and correlation of each ticker's hourly price with the market index."""
+    return analytics.market_sensitivity(load_facts(spark, folder))
+
+
 def report_q4(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_q4(load_facts(spark, folder))
 
@@ -251,3 +262,35 @@ q AS (SELECT quarter, ticker, sum(volume)::BIGINT AS quarterly_volume FROM quart
 SELECT h.quarter, h.ticker, hourly_volume, monthly_volume, quarterly_volume,
        coalesce(hourly_volume = monthly_volume AND hourly_volume = quarterly_volume, false) AS matches
 FROM h LEFT JOIN m USING (quarter, ticker) LEFT JOIN q USING (quarter, ticker)"""
+
+
+MOVING_AVERAGES_SQL = f"""{WITH_FACTS},
+daily AS ({rollup_sql(_DAY, 'date')}),
+summed AS (
+  SELECT date, ticker, company_name, avg_price,
+         count(*) OVER w5 AS rows5, sum(round(avg_price * 100)::HUGEINT) OVER w5 AS sum5, count(avg_price) OVER w5 AS n5,
+         count(*) OVER w20 AS rows20, sum(round(avg_price * 100)::HUGEINT) OVER w20 AS sum20, count(avg_price) OVER w20 AS n20
+  FROM daily
+  WINDOW w5 AS (PARTITION BY ticker, company_name ORDER BY date ROWS 4 PRECEDING),
+         w20 AS (PARTITION BY ticker, company_name ORDER BY date ROWS 19 PRECEDING)
+)
+SELECT date, ticker, company_name, avg_price,
+       CASE WHEN rows5 = 5 THEN {round_cents('sum5', 'n5')} END AS ma_5,
+       CASE WHEN rows20 = 20 THEN {round_cents('sum20', 'n20')} END AS ma_20
+FROM summed"""
+
+MARKET_SENSITIVITY_SQL = f"""{WITH_FACTS},
+hours AS (
+  SELECT DISTINCT ticker, datetime, avg_stock_price, market_index FROM facts
+  WHERE avg_stock_price IS NOT NULL AND market_index IS NOT NULL
+),
+changes AS (
+  SELECT ticker, avg_stock_price / nullif(lag(avg_stock_price) OVER w, 0) - 1 AS price,
+         market_index / nullif(lag(market_index) OVER w, 0) - 1 AS index
+  FROM hours WINDOW w AS (PARTITION BY ticker ORDER BY datetime)
+)
+SELECT ticker, count(*) AS pairs,
+       CASE WHEN min(index) <> max(index) THEN covar_pop(price, index) / var_pop(index) END AS beta,
+       CASE WHEN min(index) <> max(index) AND min(price) <> max(price) THEN corr(price, index) END AS correlation
+FROM changes WHERE price IS NOT NULL AND index IS NOT NULL
+GROUP BY ticker HAVING count(*) >= 2"""

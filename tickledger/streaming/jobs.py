@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickledger.functions.numeric import large_notional, limbs_to_decimal, notional_limbs, usable_price
 from tickledger.functions.timefmt import hour_start
-from tickledger.operators import bars, ingest, trades
-from tickledger.schemas import HOURLY_FACTS
+from tickledger.operators import bars, ingest, reports, trades
+from tickledger.schemas import HOURLY_FACTS, report_schema
 from tickledger.session import use_utc
-from tickledger.streaming.sinks import read_month_table, replace_months, upsert_months
+from tickledger.streaming.sinks import read_month_table, read_stored, replace_months, upsert_months
 
 BAR_STATE = T.StructType(
     [
@@ -144,6 +144,35 @@ def _hour_events(orders: DataFrame, ticks: DataFrame) -> DataFrame:
     return leg_rows.unionByName(tick_rows)
 
 
+def _hour_sums(orders: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Sums of both streams per (hour, kind, ticker), in the layout of HOUR_STATE."""
+    return _hour_events(orders, ticks).groupBy("datetime", "kind", "ticker").agg(
+        F.sum("shares").alias("volume"),
+        F.sum("_high").alias("_high"),
+        F.sum("_mid").alias("_mid"),
+        F.sum("_low").alias("_low"),
+        F.try_sum("_large").alias("_large"),
+        F.sum("notional_double").alias("notional_double"),
+        F.count("priced").alias("priced_legs"),
+        F.sum("index_value").alias("index_sum"),
+        F.count("index_value").alias("index_count"),
+    ).withColumn("notional", limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low"), F.col("_large")))
+
+
+def _update_facts(batch: DataFrame, companies: DataFrame, state_table: str, facts_table: str) -> list[str]:
+    """Store a micro-batch of hour sums and rebuild the facts of the months it touched; returns these."""
+    session = batch.sparkSession
+    months = upsert_months(session, state_table, batch, ["datetime", "kind", "ticker"], HOUR_STATE)
+    if months:
+        current = read_month_table(session, state_table, HOUR_STATE).where(F.col("month").isin(months))
+        bar_sums = current.where(F.col("kind") == "bar").select(
+            "datetime", "ticker", "volume", "notional", "notional_double", "priced_legs"
+        )
+        index_sums = current.where(F.col("kind") == "index").select("datetime", "index_sum", "index_count")
+        replace_months(bars.facts_from_sums(bar_sums, companies, index_sums), facts_table)
+    return months
+
+
 def start_hourly_facts(
     spark: SparkSession,
     orders: DataFrame,
@@ -163,33 +192,57 @@ def start_hourly_facts(
     static dimension.
     """
     use_utc(spark)
-    events = _hour_events(orders, ticks)
-    state = events.groupBy("datetime", "kind", "ticker").agg(
-        F.sum("shares").alias("volume"),
-        F.sum("_high").alias("_high"),
-        F.sum("_mid").alias("_mid"),
-        F.sum("_low").alias("_low"),
-        F.try_sum("_large").alias("_large"),
-        F.sum("notional_double").alias("notional_double"),
-        F.count("priced").alias("priced_legs"),
-        F.sum("index_value").alias("index_sum"),
-        F.count("index_value").alias("index_count"),
-    ).withColumn("notional", limbs_to_decimal(F.col("_high"), F.col("_mid"), F.col("_low"), F.col("_large")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        months = upsert_months(session, state_table, batch, ["datetime", "kind", "ticker"], HOUR_STATE)
+        _update_facts(batch, companies, state_table, facts_table)
+
+    return _start(_hour_sums(orders, ticks), "hourly_facts", checkpoint, trigger or {"availableNow": True}, "update", write)
+
+
+def start_live_reports(
+    spark: SparkSession,
+    orders: DataFrame,
+    ticks: DataFrame,
+    companies: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the hourly, daily, monthly and Q4 reports under `out` current as orders and index ticks stream in.
+
+    Means of rounded hourly values can't be corrected by adding to them. So each
+    micro-batch first brings the hourly facts of the months it touched up to
+    date, and then rebuilds from the stored facts the reports of these months
+    and of the fourth quarters they lie in. A batch that is repeated after a
+    crash writes the same rows again.
+    """
+    use_utc(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        months = _update_facts(batch, companies, f"{out}/hour_sums", f"{out}/hourly_facts")
         if not months:
             return
-        current = read_month_table(session, state_table, HOUR_STATE).where(F.col("month").isin(months))
-        bar_sums = current.where(F.col("kind") == "bar").select(
-            "datetime", "ticker", "volume", "notional", "notional_double", "priced_legs"
+        fourth = {month[:4] for month in months if month[5:] in ("10", "11", "12")}
+        needed = sorted({*months, *(f"{year}-{month}" for year in fourth for month in (10, 11, 12))})
+        facts = read_month_table(batch.sparkSession, f"{out}/hourly_facts", HOURLY_FACTS).where(F.col("month").isin(needed))
+        changed = reports.all_reports(facts).withColumn("span", F.substring("period", 1, F.when(F.col("report") == "q4", 4).otherwise(7)))
+        changed = changed.where((F.col("report") == "q4") | F.col("span").isin(months))
+        (
+            changed.hint("rebalance", "report", "span")  # splits the large ones, too
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("report", "span")
+            .parquet(f"{out}/reports")
         )
-        index_sums = current.where(F.col("kind") == "index").select("datetime", "index_sum", "index_count")
-        facts = bars.facts_from_sums(bar_sums, companies, index_sums)
-        replace_months(facts, facts_table)
 
-    return _start(state, "hourly_facts", checkpoint, trigger or {"availableNow": True}, "update", write)
+    return _start(_hour_sums(orders, ticks), "live_reports", checkpoint, trigger or {"availableNow": True}, "update", write)
+
+
+def read_live_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The reports kept by `start_live_reports` as one table: report, period, ticker, ..."""
+    columns = T.StructType([T.StructField("report", T.StringType()), *report_schema("period").fields])
+    full = T.StructType([*columns.fields, T.StructField("span", T.StringType())])
+    return read_stored(spark, f"{out}/reports", full).select(columns.names)
 
 
 def read_hourly_facts(spark: SparkSession, table: str) -> DataFrame:

@@ -22,10 +22,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at `path`; without rows as long as nothing has been stored."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def read_month_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A month-partitioned table written by `upsert_months` (with its `month` column)."""
-    full = T.StructType(schema.fields + [T.StructField("month", T.StringType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    return read_stored(spark, path, T.StructType(schema.fields + [T.StructField("month", T.StringType())]))
 
 
 def _prepared(path: str) -> str:
