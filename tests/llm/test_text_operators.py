@@ -237,14 +237,11 @@ def test_rules_reject_junk_only_with_enough_labels(spark):
     assert quality_rules.judge(frame, labels.limit(20)).where("kept").count() == 3050
 
 
-def test_search_matches_scoring_every_document(documents):
-    held = {i: Counter(w.lower() for w in words_of(text)) for i, (text,) in by_id(documents, "text").items() if text is not None}
-    usable = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    found = defaultdict(list)
-    for row in search.search(usable, usable, 5).orderBy("query_id", "rank").collect():
-        found[row.query_id].append(row.doc_id)
+def score_all(held: dict[int, Counter], k: int) -> list[tuple]:
+    """query_id, rank and doc_id of the k best documents for each document, by scoring all of them."""
     n, mean = len(held), sum(sum(c.values()) for c in held.values()) / len(held)
     frequency = Counter(w for c in held.values() for w in c)
+    ranked = []
     for query, terms in held.items():
         scores = {}
         for doc_id, counts in held.items():
@@ -252,8 +249,21 @@ def test_search_matches_scoring_every_document(documents):
             for w in terms.keys() & counts.keys():
                 rarity = np.log1p((n - frequency[w] + 0.5) / (frequency[w] + 0.5))
                 scores[doc_id] = scores.get(doc_id, 0) + rarity * counts[w] * 2.2 / (counts[w] + norm)
-        best = sorted(scores, key=lambda i: (-round(scores[i], 2), i))[:5]
-        assert {round(scores[i], 2) for i in found[query]} == {round(scores[i], 2) for i in best}
+        best = sorted(scores, key=lambda i: (-round(scores[i], 4), i))[:k]
+        ranked += [(query, rank, doc_id) for rank, doc_id in enumerate(best, 1)]
+    return sorted(ranked)
+
+
+@pytest.mark.parametrize("at_once,query_bytes", [(1000, 8_000_000), (7, 20_000)])
+def test_search_finds_what_scoring_every_document_finds(spark, documents, monkeypatch, at_once, query_bytes):
+    """Long queries, copies and ties in several shards included."""
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", at_once)
+    monkeypatch.setattr(search, "QUERY_BYTES", query_bytes)
+    copies = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    usable = copies.union(copies.where("length(text) < 2000").select(F.col("doc_id") + 1000, "text")).repartition(4).checkpoint()
+    held = {i: Counter(w.lower() for w in words_of(text)) for i, (text,) in by_id(usable, "text").items() if text is not None}
+    found = [tuple(row)[:3] for row in search.search(usable, usable, 5).collect()]
+    assert sorted(found) == score_all(held, 5)
 
 
 def labelled(n: int, mark, percent: int = 50) -> tuple[pa.Array, np.ndarray]:

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.llm.word_hashes import words
-from tickledger.session import ensure_checkpoint_dir
+from tickledger.session import ensure_checkpoint_dir, run_dir
 
 SHARD_BYTES = 4_000_000
 BLOCK = 32
 QUERY_BYTES = 8_000_000
+QUERIES_AT_ONCE = 1000
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
+RESULT = "query_id long, doc_id long, score double"
 INDEX = "ids binary, lengths binary, terms binary, bounds binary, rows binary, weights binary"
 
 
@@ -74,30 +76,36 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def best(queries: Queries, rarity: np.ndarray, mean_length: float, k: int, shards: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best documents of some shards for each query; -1 and 0 fill up."""
-    top_scores = np.zeros((len(queries.ids), k))
-    top_ids = np.full((len(queries.ids), k), -1, dtype=np.int64)
-    for ids, lengths, terms, bounds, rows, counts in shards:
+class Best:
+    """The k best documents so far for each of some queries; id -1 and score 0 fill up."""
+
+    def __init__(self, queries: Queries, rarity: np.ndarray, mean_length: float, k: int):
+        self.queries, self.rarity, self.mean_length, self.k = queries, rarity, mean_length, k
+        self.scores = np.zeros((len(queries.ids), k))
+        self.ids = np.full((len(queries.ids), k), -1, dtype=np.int64)
+
+    def add(self, shard: tuple[np.ndarray, ...]) -> None:
+        """Search one shard. Scores are sums of 64-bit numbers; only the limits of blocks are rougher, and a bit raised."""
+        queries, (ids, lengths, terms, bounds, rows, counts) = self.queries, shard
         theirs, ours = queries.shared(terms)
         sizes, holders = np.diff(bounds)[theirs], np.diff(queries.bounds)[ours]
         if not len(theirs):
-            continue
+            return
         posting = spread(bounds[theirs], sizes)
         row, tf = rows[posting].astype(np.int64), counts[posting]
-        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths[row] / mean_length)
-        weight = np.repeat(rarity[ours], sizes) * tf * (SATURATION + 1) / (tf + norm)
+        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths[row] / self.mean_length)
+        weight = np.repeat(self.rarity[ours], sizes) * tf * (SATURATION + 1) / (tf + norm)
         # Frequent terms as a dense matrix, the others as pairs of query and document.
         common = sizes * holders > len(ids) * len(queries.ids) // 100
         place = np.cumsum(common) - 1
         in_common = np.repeat(common, sizes)
-        dense = np.zeros((common.sum(), -(-len(ids) // BLOCK) * BLOCK), dtype=np.float32)
+        dense = np.zeros((common.sum(), -(-len(ids) // BLOCK) * BLOCK))
         dense[np.repeat(place, sizes)[in_common], row[in_common]] = weight[in_common]
-        asked = np.zeros((len(queries.ids), common.sum()), dtype=np.float32)
+        asked = np.zeros((len(queries.ids), common.sum()))
         holder = spread(queries.bounds[ours[common]], holders[common])
         asked[queries.holders[holder], np.repeat(place[common], holders[common])] = 1
 
-        scores = np.zeros((len(queries.ids), dense.shape[1]), dtype=np.float32)
+        scores = np.zeros((len(queries.ids), dense.shape[1]))
         first = np.cumsum(sizes) - sizes
         rare = np.flatnonzero(~common)
         for some in np.array_split(rare, 1 + int((sizes[rare] * holders[rare]).sum() // 4_000_000)):
@@ -105,22 +113,20 @@ def best(queries: Queries, rarity: np.ndarray, mean_length: float, k: int, shard
             at = np.repeat(spread(first[some], sizes[some]), holders[pairs])
             query = queries.holders[spread(queries.bounds[ours[pairs]], holders[pairs])]
             scores += np.bincount(query * dense.shape[1] + row[at], weight[at], scores.size).reshape(scores.shape)
-        limit = asked @ dense.reshape(len(dense), -1, BLOCK).max(axis=2) + scores.reshape(len(scores), -1, BLOCK).max(axis=2)
-        least = top_scores[:, -1]
+        highest = dense.reshape(len(dense), -1, BLOCK).max(axis=2).astype(np.float32)
+        limit = (asked.astype(np.float32) @ highest + scores.reshape(len(scores), -1, BLOCK).max(axis=2)) * 1.0001 + 1e-4
         for block in np.argsort(-limit.max(axis=0)):
-            able = np.flatnonzero(limit[:, block] * 1.0001 > least)
+            able = np.flatnonzero(limit[:, block] > self.scores[:, -1])
             if not len(able):
                 continue
             here = slice(block * BLOCK, min(len(ids), (block + 1) * BLOCK))
             found = scores[able, here] + asked[able] @ dense[:, here]
-            joined = np.hstack([top_scores[able], found])
-            names = np.hstack([top_ids[able], np.broadcast_to(ids[here], found.shape)])
+            joined = np.hstack([self.scores[able], found])
+            names = np.hstack([self.ids[able], np.broadcast_to(ids[here], found.shape)])
             names = np.where(joined > 0, names, -1)
-            order = np.lexsort((names, -np.round(joined, 4)), axis=1)[:, :k]
-            top_scores[able] = np.take_along_axis(joined, order, axis=1)
-            top_ids[able] = np.take_along_axis(names, order, axis=1)
-            least = top_scores[:, -1]
-    return top_ids, top_scores
+            order = np.lexsort((names, -np.round(joined, 4)), axis=1)[:, : self.k]
+            self.scores[able] = np.take_along_axis(joined, order, axis=1)
+            self.ids[able] = np.take_along_axis(names, order, axis=1)
 
 
 def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -133,7 +139,8 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     id or text are neither searched nor found.
 
     Queries are asked in blocks of some megabytes of text, so that what every
-    task receives stays small however many there are.
+    task receives stays small however many there are. Each block's results are
+    stored before the next one is asked, and merged once.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -149,44 +156,54 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     n, n_words = index.mapInArrow(totals, "n long, words long").agg(F.sum("n"), F.sum("words")).first()
     asked = queries.where(usable).select("doc_id", "text")
     blocks = 1 + (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES
-    results = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    results = run_dir(spark, "search")
+    spark.createDataFrame([], RESULT).write.parquet(results)
     for block in range(blocks if n else 0):
-        rows = asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block).toArrow()
+        rows = asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         if rows.num_rows:
-            ids = rows["doc_id"].to_numpy()
-            results = results.union(answers(index, Queries(ids, rows["text"]), n, n_words / n, k))
+            parts = [rows.slice(at, QUERIES_AT_ONCE) for at in range(0, rows.num_rows, QUERIES_AT_ONCE)]
+            found = answers(index, [Queries(part["doc_id"].to_numpy(), part["text"]) for part in parts], n, n_words / n, k)
+            found.write.mode("append").parquet(results)
     order = Window.partitionBy("query_id").orderBy(F.round("score", 4).desc(), "doc_id")
-    ranked = results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = spark.read.schema(RESULT).parquet(results).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "score")
 
 
-def answers(index: DataFrame, queries: Queries, n: int, mean_length: float, k: int) -> DataFrame:
-    """The k best documents of every task's shards for one block of queries."""
+def answers(index: DataFrame, queries: list[Queries], n: int, mean_length: float, k: int) -> DataFrame:
+    """The k best documents of every task's shards for some queries."""
     context = index.sparkSession.sparkContext
-    sent = context.broadcast(queries)
+    vocabulary = np.unique(np.concatenate([part.terms for part in queries]))
+    places = [np.searchsorted(vocabulary, part.terms) for part in queries]
+    terms = context.broadcast(vocabulary)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(sent.value.terms), dtype=np.int64)
+        found = np.zeros(len(terms.value), dtype=np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                _, _, terms, bounds, _, _ = read_shard(row)
-                theirs, ours = sent.value.shared(terms)
+                _, _, held, bounds, _, _ = read_shard(row)
+                _, theirs, ours = np.intersect1d(held, terms.value, assume_unique=True, return_indices=True)
                 found[ours] += np.diff(bounds)[theirs]
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"term": at, "n": found[at]})
 
     counts = index.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    held = np.zeros(len(queries.terms))
+    held = np.zeros(len(vocabulary))
     held[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    rarity = context.broadcast(np.log1p((n - held + 0.5) / (held + 0.5)))
+    rarity = np.log1p((n - held + 0.5) / (held + 0.5))
+    sent = context.broadcast([(part, rarity[place]) for part, place in zip(queries, places)])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = (read_shard(row) for batch in batches for row in batch.to_pylist())
-        ids, scores = best(sent.value, rarity.value, mean_length, k, shards)
-        query = np.repeat(sent.value.ids, k)
-        found = ids.ravel() >= 0
-        yield pa.RecordBatch.from_pydict(
-            {"query_id": query[found], "doc_id": ids.ravel()[found], "score": scores.ravel()[found]}
-        )
-
-    return index.mapInArrow(ask, "query_id long, doc_id long, score double")
+        best = [Best(part, rare, mean_length, k) for part, rare in sent.value]
+        for batch in batches:
+            for row in batch.to_pylist():
+                held = read_shard(row)
+                for part in best:
+                    part.add(held)
+        for part in best:
+            found = part.ids.ravel() >= 0
+            query = np.repeat(part.queries.ids, k)
+            yield pa.RecordBatch.from_pydict(
+                {"query_id": query[found], "doc_id": part.ids.ravel()[found], "score": part.scores.ravel()[found]}
+            )
+
+    return index.mapInArrow(ask, RESULT)
