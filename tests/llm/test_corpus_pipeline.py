@@ -71,6 +71,16 @@ def test_each_stage_decides_on_all_that_the_one_before_kept(spark, corpus):
     assert ids(packed) == ids(docs)
 
 
+def test_the_rest_of_a_text_keeps_its_layout(spark, corpus):
+    passage = prose(30)
+    before = [f" {prose(3)}\n\n{prose(2)}\t\r\n" for _ in range(4)]
+    after = [f"{prose(2)}\n {prose(3)} \n" for _ in range(4)]
+    texts = [passage, f"{before[1]}{passage}\n{after[1]}", f"{passage}  {after[2]}", f"{before[3]}{passage}"]
+    docs = spark.createDataFrame([row(i, text) for i, text in enumerate(texts)], COLUMNS)
+    cut = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["repeats"](spark, docs, corpus).collect()}
+    assert cut == {0: passage, 1: before[1] + after[1], 2: after[2], 3: before[3]}
+
+
 def test_near_copies_go_from_a_similarity_of_four_fifths_on(spark, corpus):
     first, other = prose(104).split(), prose(104).split()
     # Each changed word changes 5 of 100 shingles: 90 of 110 are shared after two, 85 of 115 after three.

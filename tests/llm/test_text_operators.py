@@ -136,6 +136,12 @@ def test_differencing_balances_windows():
     assert max(sums) - min(sums) < 20
 
 
+def test_only_documents_that_fill_room_are_cut():
+    lengths = random.integers(20, 1500, 3000).tolist()
+    cut = Counter(key for sequence in packing.pack(iter(enumerate(lengths)), 2048) for key, _, _ in sequence)
+    assert len(cut) == 3000 and sum(n > 1 for n in cut.values()) < 300
+
+
 def scan_for_repeats(documents) -> dict:
     """What removing repeats should return, from a scan of all windows."""
     seen, expected = set(), {}
@@ -235,6 +241,18 @@ def test_rules_reject_junk_only_with_enough_labels(spark):
     kept = by_id(quality_rules.judge(frame, labels), "kept")
     assert all(kept[i][0] == (i < 3000) for i in kept)
     assert quality_rules.judge(frame, labels.limit(20)).where("kept").count() == 3050
+    # Too few labels for each rule on its own, but enough for all together.
+    some = by_id(quality_rules.judge(frame, labels.where("doc_id < 300")), "kept")
+    assert all(some[i][0] == (i < 3000) for i in some)
+
+
+def test_certified_cutoffs_reject_few_good_documents(spark):
+    """Held-out good documents of two languages, whose shares of symbols reach up to each cutoff, stay nearly all."""
+    rows = [(i, " ".join(["w*", *(f"w{i}x{k}" for k in range(20 + i % 180))]), ("en", "de")[i % 8 == 0]) for i in range(8000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = frame.where("doc_id % 2 = 0 OR lang = 'de' AND doc_id % 3 = 0").select("doc_id", F.lit(1).alias("quality"))
+    kept = quality_rules.judge(frame, labels).join(frame, "doc_id").groupBy("lang").agg(F.avg(F.col("kept").cast("int"))).collect()
+    assert all(share >= 0.97 for _, share in kept)
 
 
 def score_all(held: dict[int, Counter], k: int) -> list[tuple]:

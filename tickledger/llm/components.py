@@ -7,8 +7,12 @@ from tickledger.session import ensure_checkpoint_dir
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    """Each node's least neighbour, or the node itself if that is less."""
-    return links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    """Each node's least neighbour, or the node itself if that is less.
+
+    Stored, so that a join with it reads both sides as they were shuffled: then
+    Spark can split a node with very many links over several tasks.
+    """
+    return links.groupBy("node").agg(F.least("node", F.min("other")).alias("least")).checkpoint()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Each task packs its own documents, a pool of some sequences at a time. Stretches
 that fill a sequence alone are cut off first. Karmarkar-Karp differencing deals
 the rest of the pool to windows of nearly equal size: it keeps merging the two
 partial partitions with the largest imbalance, the fullest window of one with
-the emptiest of the other. There are as many windows as the pool's tokens need;
-what exceeds a window's capacity is cut off and moved to windows with room.
+the emptiest of the other. The number of windows rises until all fit; the pieces of
+the emptiest ones then fill what room the others have left.
 """
 
 import heapq
@@ -40,28 +40,31 @@ def difference(sizes: list[int], windows: int) -> list[list[int]]:
     return [list(items) for _, items in heap[0][2]] if heap else [[] for _ in range(windows)]
 
 
-def level(windows: list[list[tuple]], capacity: int) -> list[list[tuple]]:
-    """Move what exceeds a window's capacity to windows with room, cutting pieces (key, start, end)."""
-    spare = []
-    for window in windows:
-        excess = sum(end - start for _, start, end in window) - capacity
-        while excess > 0:
-            key, start, end = window.pop()
-            cut = max(start, end - excess)
-            spare.append((key, cut, end))
-            excess -= end - cut
-            if cut > start:
-                window.append((key, start, cut))
-    for window in windows:
+def deal(pieces: list[tuple], windows: int, capacity: int) -> list[list[tuple]]:
+    """Deal pieces (key, start, end) that fill `windows` windows exactly.
+
+    The number of windows rises until none exceeds its capacity. The emptiest ones
+    are then given up again: only their pieces are cut, to fill the others' room.
+    """
+    sizes = [end - start for _, start, end in pieces]
+    raised = windows
+    groups = difference(sizes, raised)
+    while max(sum(sizes[i] for i in group) for group in groups) > capacity:
+        raised += 1 + raised // 32
+        groups = difference(sizes, raised)
+    groups.sort(key=lambda group: -sum(sizes[i] for i in group))
+    dealt = [[pieces[i] for i in group] for group in groups]
+    kept, spare = dealt[:windows], [piece for window in dealt[windows:] for piece in window]
+    for window in kept:
         room = capacity - sum(end - start for _, start, end in window)
-        while room > 0 and spare:
+        while room > 0:
             key, start, end = spare.pop()
             cut = min(end, start + room)
             window.append((key, start, cut))
             room -= cut - start
             if cut < end:
                 spare.append((key, cut, end))
-    return windows
+    return kept
 
 
 def powers_of_two(pieces: list[tuple]) -> Iterator[list[tuple]]:
@@ -90,10 +93,6 @@ def pack(lengths: Iterator[tuple[object, int]], capacity: int) -> Iterator[list[
     """
     pool, held, full = [], 0, POOL_WINDOWS * capacity
 
-    def dealt(pool: list[tuple], windows: int) -> list[list[tuple]]:
-        groups = difference([end - start for _, start, end in pool], windows)
-        return level([[pool[i] for i in group] for group in groups], capacity)
-
     for key, length in lengths:
         whole = length - length % capacity
         for start in range(0, whole, capacity):
@@ -105,7 +104,7 @@ def pack(lengths: Iterator[tuple[object, int]], capacity: int) -> Iterator[list[
         if held >= full:
             key, start, end = pool.pop()
             cut = end - (held - full)
-            yield from dealt([*pool, (key, start, cut)], POOL_WINDOWS)
+            yield from deal([*pool, (key, start, cut)], POOL_WINDOWS, capacity)
             pool, held = ([(key, cut, end)] if cut < end else []), held - full
     if held >= capacity:
         rest = held % capacity
@@ -117,7 +116,7 @@ def pack(lengths: Iterator[tuple[object, int]], capacity: int) -> Iterator[list[
             rest -= end - cut
             if cut > start:
                 pool.append((key, start, cut))
-        yield from dealt(pool, held // capacity)
+        yield from deal(pool, held // capacity, capacity)
         pool = tail
     yield from powers_of_two(pool)
 

@@ -6,7 +6,9 @@ documents and every rule, the strictest cutoff is taken for which an exact
 binomial test rules out that more than the allowed share of good documents is
 rejected. The tests of all groups and rules share one error probability. Within
 a rule, cutoffs are tried from the mildest on, which needs no further
-correction. A group with too few labels for any guarantee keeps its documents.
+correction. A group with fewer labels than the rules need one by one gets a common
+cutoff for all of them, tested as one rule; with too few for any guarantee, it
+keeps its documents.
 """
 
 from functools import reduce
@@ -29,6 +31,7 @@ RULES = {
     "repeated_lines": "try_divide(n_dup_lines, n_lines)",
     "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
+ALL = "all"
 CUTOFFS = [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01]
 
 
@@ -133,18 +136,27 @@ def certified_cutoffs(good: DataFrame, group: str, max_rejected: float, error: f
     `good` has the measures of documents labelled good, and `max_rejected` is
     the share of them that all rules together may reject in each group.
     """
-    share = max_rejected / len(RULES)
-    tried = [(rule, i, cutoff) for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
-    rejected = [F.count_if(F.expr(RULES[rule]) > cutoff).alias(f"{rule}_{i}") for rule, i, cutoff in tried]
+    tried = [(rule, i, cutoff) for rule in [*RULES, ALL] for i, cutoff in enumerate(CUTOFFS)]
+    shares = {rule: F.expr(ratio) for rule, ratio in RULES.items()}
+    shares[ALL] = F.greatest(*shares.values())
+    rejected = [F.count_if(shares[rule] > cutoff).alias(f"{rule}_{i}") for rule, i, cutoff in tried]
     counts = good.groupBy(group).agg(F.count("*").alias("n"), *rejected)
-    counts = counts.withColumn("tests", F.count("*").over(Window.partitionBy()) * len(RULES))
+    # What each rule may reject if they are tested apart, and whether a group has labels enough for that.
+    alone, error_of_group = max_rejected / len(RULES), F.lit(error) / F.count("*").over(Window.partitionBy())
+    counts = counts.withColumn("error", error_of_group).withColumn("apart", F.pow(F.lit(1 - alone), "n") <= F.col("error") / len(RULES))
     trials = [
         F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{i}").alias("k")) for rule, i, cutoff in tried
     ]
-    safe = counts.select(group, "n", "tests", F.inline(F.array(*trials))).where(
-        chance_of_at_most(F.col("k"), F.col("n"), share) <= error / F.col("tests")
+    tests = counts.select(group, "n", "error", "apart", F.inline(F.array(*trials)))
+    together = F.col("rule") == ALL
+    safe = tests.where(
+        F.when(together, ~F.col("apart") & (chance_of_at_most(F.col("k"), F.col("n"), max_rejected) <= F.col("error"))).otherwise(
+            F.col("apart") & (chance_of_at_most(F.col("k"), F.col("n"), alone) <= F.col("error") / len(RULES))
+        )
+    )
+    return safe.groupBy(group).agg(
+        *(F.min(F.when(together | (F.col("rule") == rule), F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES)
     )
-    return safe.groupBy(group).agg(*(F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES))
 
 
 def judge(

@@ -15,6 +15,7 @@ of millions of different windows. The windows of such a crowded minimiser travel
 one by one, as hashes, to buckets that follow from the whole window.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -39,6 +40,7 @@ SPANS = {"doc_id": np.int64, "text_key": np.int64, "start": np.int32, "count": n
 # What a row for a bucket holds: windows as text, windows as hashes, or repeats that are already known.
 TEXT, HASHED, KNOWN = range(3)
 SENT = "bucket long, kind long, spans long, size long, packed binary"
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CODEC = pa.Codec("zstd", compression_level=3)
 
 
@@ -198,10 +200,22 @@ def compare(bucket: pa.Table) -> pa.Table:
     return pa.table({name: np.concatenate([part[name] for part in found]) for name in ("doc_id", "text_key", "start", "count")})
 
 
+def without(text: str, kept: bytearray) -> str:
+    """The text without the words that aren't kept and the white space after each of them; the rest stays as it is."""
+    data = text.encode()
+    starts = [match.start() for match in _WORD.finditer(data)]
+    parts, at = [], 0
+    for first, count in zip(*map(np.ndarray.tolist, stretches(np.frombuffer(kept, dtype=np.uint8)))):
+        if not kept[first]:
+            parts.append(data[at : starts[first]])
+            at = starts[first + count] if first + count < len(starts) else len(data)
+    return b"".join([*parts, data[at:]]).decode()
+
+
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the repeats from each text."""
     for batch in batches:
-        n_words, n_removed, texts = [], [], []
+        n_words, n_removed, texts, rests = [], [], [], []
         for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
             found = (text or "").encode().split()  # at space and the control characters 9-13
             kept = bytearray(b"\x01" * len(found))
@@ -211,10 +225,11 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_words.append(len(found))
             n_removed.append(kept.count(0))
             texts.append(b" ".join(compress(found, kept)).decode())
+            rests.append(without(text, kept) if n_removed[-1] else text)
         columns = {"doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64())}
         columns |= {"n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(texts, pa.string())}
         if "carried" in batch.schema.names:
-            columns |= {"original": batch.column("text"), "carried": batch.column("carried")}
+            columns |= {"rest": pa.array(rests, pa.string()), "carried": batch.column("carried")}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
@@ -229,7 +244,8 @@ def remove_repeats(documents: DataFrame, carry: list[str] | None = None) -> Data
     comparison and keep all words. Rows that repeat both id and text are one
     document and get the same result; where an id stands for several texts,
     windows that start at the same word are both kept. If `carry` names columns,
-    they come back in a struct `carried`, beside the text as it was, `original`.
+    they come back in a struct `carried`, beside `rest`: the text as it was, line
+    breaks included, but for the words removed and the white space after them.
     """
     carried = [F.struct(F.lit(True).alias("_"), *carry).alias("carried")] if carry is not None else []
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"), *carried)
@@ -246,6 +262,6 @@ def remove_repeats(documents: DataFrame, carry: list[str] | None = None) -> Data
     )
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
     if carried:
-        schema = schema.add("original", "string").add(rows.schema["carried"])
+        schema = schema.add("rest", "string").add(rows.schema["carried"])
     marked = rows.join(repeats, ["doc_id", "text_key"], "left").drop("text_key")
     return marked.mapInArrow(cut, schema)
