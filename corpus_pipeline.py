@@ -40,11 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages of 20 words or more that an earlier document holds; texts without any stay as they are."""
+    """Cut out passages of 20 words or more that an earlier document holds; the rest of each text stays as it is."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     cut = repeats.remove_repeats(docs, carry=others)
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("original")).alias("text")
-    left = cut.select("doc_id", text, *(F.col("carried")[name].alias(name) for name in others))
+    left = cut.select("doc_id", F.col("rest").alias("text"), *(F.col("carried")[name].alias(name) for name in others))
     if "n_chars" in others:
         left = left.withColumn("n_chars", F.length("text").cast("long"))
     return left.select(docs.columns)
