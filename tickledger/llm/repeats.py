@@ -216,6 +216,7 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the repeats from each text."""
     for batch in batches:
         n_words, n_removed, texts, rests = [], [], [], []
+        carried = "carried" in batch.schema.names
         for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
             found = (text or "").encode().split()  # at space and the control characters 9-13
             kept = bytearray(b"\x01" * len(found))
@@ -225,10 +226,11 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_words.append(len(found))
             n_removed.append(kept.count(0))
             texts.append(b" ".join(compress(found, kept)).decode())
-            rests.append(without(text, kept) if n_removed[-1] else text)
+            if carried:
+                rests.append(without(text, kept) if n_removed[-1] else text)
         columns = {"doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64())}
         columns |= {"n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(texts, pa.string())}
-        if "carried" in batch.schema.names:
+        if carried:
             columns |= {"rest": pa.array(rests, pa.string()), "carried": batch.column("carried")}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
