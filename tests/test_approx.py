@@ -6,8 +6,10 @@ from collections import defaultdict
 import pytest
 
 from table_checks import duck, rows_of
+from tickledger.operators import analytics
 from tickledger.plans import orders
 from tickledger.plans.oracle_sql import LEGS_CTE
+from tickledger.schemas import ORDER_DOCS
 
 
 @pytest.mark.parametrize("dataset", ["sf0001", "odd"])
@@ -50,3 +52,9 @@ def test_price_quantiles_within_one_percent_of_rank(spark, request, dataset):
             target = math.ceil(q * n - 1e-9)
             nearest = min(max(target, lo), hi)
             assert abs(nearest - target) <= 0.01 * n + 1e-9
+
+
+def test_an_empty_account_id_is_an_account(spark):
+    legs = [("AAA", "buy", 1, 1.0)]
+    rows = [(str(i), user, "2024-01-02 09:00:00", legs, None) for i, user in enumerate(["", "", "a", None])]
+    assert [row.traders for row in analytics.approx_distinct_traders(spark.createDataFrame(rows, ORDER_DOCS)).collect()] == [2]

@@ -6,11 +6,12 @@ order time, deduplicate re-delivered documents, nest legs back into
 documents and price legs from hourly quotes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.timefmt import hour_start, order_time
 from tickledger.operators.joins import broadcast_if_small
+from tickledger.session import ensure_checkpoint_dir
 
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
@@ -39,6 +40,9 @@ def flatten_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+# Hours and tickers with a quote that are broadcast: some tens of megabytes.
+QUOTE_KEYS = 1_500_000
+
 LEG_FIELDS = ("ticker", "action", "shares", "price")
 
 
@@ -120,13 +124,14 @@ def price_legs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
     A left join against quotes reduced to one row per key, so no trade is
     duplicated or lost; trades with NULL time or ticker get NULL. The reduced
-    quotes are broadcast when small; beyond that, Spark shuffles both sides
-    and splits keys that hold very many trades.
+    quotes are computed once and broadcast up to QUOTE_KEYS rows; beyond that,
+    Spark shuffles both sides and splits keys that hold very many trades.
     """
+    ensure_checkpoint_dir(trades.sparkSession)
     q = unique_quote_prices(quotes).withColumnRenamed("timestamp", "quote_hour").withColumnRenamed(
         "ticker", "quote_ticker"
     )
-    q = broadcast_if_small(q)
+    q = broadcast_if_small(q.checkpoint(), QUOTE_KEYS)
     t = trades.withColumn("_hour", hour_start(F.col("timestamp")))
     joined = t.join(
         q,
@@ -134,3 +139,31 @@ def price_legs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         "left",
     )
     return joined.select(*trades.columns, "quote_price")
+
+
+def quotes_at_trade_time(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each trade with its ticker's latest quote at or before its time, however old: quote_time and quote_price.
+
+    A quote time counts if the known prices quoted then agree. The quotes of each
+    ticker and day are gathered in one row, with the last quote before that day:
+    only days are put in order, never trades. So a busy ticker's trades are joined
+    where they are, or split over tasks where the quotes are too many to broadcast.
+    Trades without a time, ticker or earlier quote get NULL.
+    """
+    ensure_checkpoint_dir(trades.sparkSession)
+    quote = F.struct(F.col("timestamp").alias("time"), F.col("quote_price").alias("price"))
+    agreed = unique_quote_prices(quotes).where(F.col("quote_price").isNotNull()).select("ticker", F.to_date("timestamp").alias("day"), quote.alias("quote"))
+    traded = trades.select("ticker", F.to_date("timestamp").alias("day")).where("ticker IS NOT NULL AND day IS NOT NULL").distinct()
+    days = agreed.unionByName(traded, allowMissingColumns=True).groupBy("ticker", "day").agg(F.sort_array(F.collect_list("quote")).alias("quotes"))
+    before = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select(
+        F.col("ticker").alias("_ticker"), F.col("day").alias("_day"), "quotes", F.last(F.get("quotes", F.size("quotes") - 1), True).over(before).alias("carried")
+    )
+    joined = trades.join(
+        broadcast_if_small(known.checkpoint(), QUOTE_KEYS), (F.col("ticker") == F.col("_ticker")) & (F.to_date("timestamp") == F.col("_day")), "left"
+    )
+    # Structs compare by time first.
+    latest = F.coalesce(F.array_max(F.filter("quotes", lambda at: at["time"] <= F.col("timestamp"))), F.col("carried"))
+    return joined.withColumn("_latest", latest).select(
+        *trades.columns, F.col("_latest.time").alias("quote_time"), F.col("_latest.price").alias("quote_price")
+    )

@@ -31,6 +31,11 @@ def price_legs(spark: SparkSession, folder: str) -> DataFrame:
     return trades.price_legs(trades.normalize_trades(_orders(spark, folder)), read_table(spark, folder, "quotes"))
 
 
+def quotes_at_trade_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade with the latest quote of its ticker known at that moment."""
+    return trades.quotes_at_trade_time(trades.normalize_trades(_orders(spark, folder)), read_table(spark, folder, "quotes"))
+
+
 def bars_from_quoted_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume and VWAP with every leg priced from its hourly quote."""
     return bars.quoted_bars(trades.normalize_trades(_orders(spark, folder)), read_table(spark, folder, "quotes"))
@@ -114,6 +119,12 @@ PRICE_LEGS_SQL = f"""WITH {LEGS_CTE},
 SELECT l.ts AS timestamp, l.ticker, l.shares, l.price, q.quote_price
 FROM legs l LEFT JOIN quoted q ON date_trunc('hour', l.ts) = q.qts AND l.ticker = q.qticker"""
 
+QUOTES_AT_TRADE_TIME_SQL = f"""WITH {LEGS_CTE},
+{_QUOTED_CTE},
+usable AS (SELECT * FROM quoted WHERE quote_price IS NOT NULL)
+SELECT l.ts AS timestamp, l.ticker, l.shares, l.price, q.qts AS quote_time, q.quote_price
+FROM legs l ASOF LEFT JOIN usable q ON l.ticker = q.qticker AND l.ts >= q.qts"""
+
 _QUOTED_LEGS = f"""{LEGS_CTE.replace('legs AS (', 'raw_legs AS (', 1)},
 {_QUOTED_CTE},
 legs AS (
