@@ -16,6 +16,7 @@ CASES = {
     "execution_costs": (account_plans.execution_costs, account_plans.EXECUTION_COSTS_SQL),
     "account_statements_job": (account_plans.account_statements_job, account_plans.ACCOUNT_STATEMENTS_JOB_SQL),
     "account_sessions": (account_plans.account_sessions, account_plans.ACCOUNT_SESSIONS_SQL),
+    "wash_trades": (account_plans.wash_trades, account_plans.WASH_TRADES_SQL),
     "month_close_job": (closing.month_close_job, closing.MONTH_CLOSE_JOB_SQL),
     "moving_averages": (market.moving_averages, market.MOVING_AVERAGES_SQL),
     "market_sensitivity": (market.market_sensitivity, market.MARKET_SENSITIVITY_SQL),
@@ -79,6 +80,13 @@ def test_sessions_end_after_the_gap_and_run_past_midnight(spark):
     ]
 
 
+def test_trades_of_both_sides_five_minutes_apart_are_suspect(spark):
+    sides = [("10:00:00", "buy", 1), ("10:05:00", "sell", 2), ("10:10:01", "buy", 4), ("11:00:00", "buy", 8), ("11:00:00", "sell", 16)]
+    orders = [_order(str(i), f"2024-03-01 {time}", action, shares) for i, (time, action, shares) in enumerate(sides)]
+    found = rows_of(accounts.wash_trades(spark.createDataFrame(orders + orders[:1], ORDER_DOCS)))
+    assert [row[1:] for row in found] == [("USER_000001", "AAA", 4, 9, 18)]
+
+
 def test_nothing_is_restated_when_all_orders_are_in_time(spark, odd):
     orders = read_table(spark, odd, "order_docs").withColumn("received_at", F.try_to_timestamp("timestamp"))
     published, current = closing.month_reports(orders, read_table(spark, odd, "companies"), read_table(spark, odd, "index_ticks"))

@@ -168,3 +168,29 @@ def account_sessions(orders: DataFrame, gap: str = "30 minutes") -> DataFrame:
     moments = order_moments(account_orders(orders)).withColumn("day", F.to_date("session_start"))
     daily = merge_sessions(moments, gap, "user_id", "day").drop("day")
     return merge_sessions(daily, gap, "user_id").select("user_id", "session_start", "session_end", "orders", "shares")
+
+
+def wash_trades(orders: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per day, account and ticker: trades with one of the other side at most `minutes` before or after, for review.
+
+    Trades of one moment are summed up before moments are compared, so that what
+    a task holds of a busy account follows the time, not the number of trades.
+    """
+    trades = account_trades(orders).where(F.col("shares") > 0)
+    of_side = lambda side, value: F.sum(F.when(F.col("side") == side, value).otherwise(0))
+    moments = trades.groupBy("user_id", "ticker", "timestamp").agg(
+        of_side(1, 1).alias("buys"), of_side(-1, 1).alias("sells"), of_side(1, F.col("shares")).alias("bought"), of_side(-1, F.col("shares")).alias("sold")
+    )
+    near = Window.partitionBy("user_id", "ticker").orderBy(F.unix_seconds("timestamp")).rangeBetween(-60 * minutes, 60 * minutes)
+    marked = moments.withColumn("near_buys", F.sum("buys").over(near)).withColumn("near_sells", F.sum("sells").over(near))
+    buys, sells = F.col("near_sells") > 0, F.col("near_buys") > 0
+    if_suspect = lambda suspect, name: F.sum(F.when(suspect, F.col(name)).otherwise(0))
+    return (
+        marked.groupBy(F.to_date("timestamp").alias("trade_date"), "user_id", "ticker")
+        .agg(
+            (if_suspect(buys, "buys") + if_suspect(sells, "sells")).alias("trades"),
+            if_suspect(buys, "bought").alias("bought"),
+            if_suspect(sells, "sold").alias("sold"),
+        )
+        .where(F.col("trades") > 0)
+    )

@@ -40,6 +40,11 @@ def account_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.account_sessions(_orders(spark, folder))
 
 
+def wash_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that buy and sell the same ticker within five minutes, per day."""
+    return accounts.wash_trades(_orders(spark, folder))
+
+
 def replace_table(rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Store rows by month at `path`, replacing the whole table there, and return it as stored."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
@@ -126,3 +131,15 @@ numbered AS (
 )
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS orders, sum(shares)::BIGINT AS shares
 FROM numbered GROUP BY user_id, session"""
+
+
+WASH_TRADES_SQL = f"""WITH {TRADES_CTE},
+counted AS (SELECT * FROM trades WHERE shares > 0)
+SELECT ts::DATE AS trade_date, user_id, ticker, count(*) AS trades,
+       coalesce(sum(shares) FILTER (WHERE side = 1), 0)::BIGINT AS bought,
+       coalesce(sum(shares) FILTER (WHERE side = -1), 0)::BIGINT AS sold
+FROM counted t
+WHERE EXISTS (
+  SELECT 1 FROM counted o WHERE o.user_id = t.user_id AND o.ticker = t.ticker AND o.side = -t.side
+    AND o.ts BETWEEN t.ts - INTERVAL 5 MINUTE AND t.ts + INTERVAL 5 MINUTE)
+GROUP BY 1, 2, 3"""
