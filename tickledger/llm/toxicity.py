@@ -22,7 +22,7 @@ DIMENSIONS = 8
 ORDERS = (4, 5, 6)
 PASSAGE_BYTES = 256
 # N-grams count as telling from these log odds on, with so many imagined documents at the base rate.
-LEAST_ODDS = 0.6
+LEAST_ODDS = 1.0
 PRIOR = 20
 
 
