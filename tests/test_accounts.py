@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, rows_of
 from tickledger.operators import accounts, analytics, reports
-from tickledger.plans import accounts as account_plans, closing, market, store
+from tickledger.plans import accounts as account_plans, calendar, closing, market, store
 from tickledger.schemas import ORDER_DOCS, QUOTES
 from tickledger.sources.tables import read_table
 
 CASES = {
     "execution_costs": (account_plans.execution_costs, account_plans.EXECUTION_COSTS_SQL),
     "account_statements_job": (account_plans.account_statements_job, account_plans.ACCOUNT_STATEMENTS_JOB_SQL),
+    "realized_gains_job": (account_plans.realized_gains_job, account_plans.REALIZED_GAINS_JOB_SQL),
+    "price_history_job": (calendar.price_history_job, calendar.PRICE_HISTORY_JOB_SQL),
     "account_sessions": (account_plans.account_sessions, account_plans.ACCOUNT_SESSIONS_SQL),
     "wash_trades": (account_plans.wash_trades, account_plans.WASH_TRADES_SQL),
     "month_close_job": (closing.month_close_job, closing.MONTH_CLOSE_JOB_SQL),
@@ -106,3 +108,44 @@ def test_moving_averages_round_half_cents_away_from_zero(spark):
     found = {row.date: row.ma_2 for row in reports.moving_averages(frame, (2,)).collect()}
     exact = {"2024-01-01": None, "2024-01-02": "1.02", "2024-01-03": "1.02", "2024-01-04": "1.00", "2024-01-05": "1.00", "2024-01-06": "1.00", "2024-01-07": "1.03"}
     assert found == {day: None if mean is None else float(Decimal(mean)) for day, mean in exact.items()}
+
+
+def _orders(spark, rows):
+    """Orders of one leg each, made up for the test: account, time, ticker, action, shares, price."""
+    arrived = dt.datetime(2024, 12, 1)
+    documents = [
+        (f"order-{n:03}", user, time, [{"ticker": ticker, "action": action, "shares": shares, "price": price}], arrived)
+        for n, (user, time, ticker, action, shares, price) in enumerate(rows)
+    ]
+    return spark.createDataFrame(documents, ORDER_DOCS)
+
+
+def test_gains_match_first_in_first_out_across_blocks(spark):
+    orders = _orders(
+        spark,
+        [
+            ("ann", "2024-01-05 10:00:00", "AAA", "buy", 25, 10.0),
+            ("ann", "2024-01-20 10:00:00", "AAA", "sell", 10, 12.0),
+            ("ann", "2024-02-01 10:00:00", "AAA", "buy", 10, 20.0),
+            ("ann", "2024-02-02 10:00:00", "AAA", "sell", 20, 15.0),
+            ("bob", "2024-01-05 10:00:00", "AAA", "sell", 5, 9.0),  # sold first, bought back in March
+            ("bob", "2024-03-05 10:00:00", "AAA", "buy", 7, 8.0),
+            ("cat", "2024-03-05 10:00:00", "AAA", "buy", 7, 8.0),
+        ],
+    )
+    expected = [
+        ("2024-01", "ann", "AAA", 10, 100.0, 120.0, 20.0),
+        ("2024-02", "ann", "AAA", 20, 15 * 10.0 + 5 * 20.0, 300.0, 50.0),
+        ("2024-03", "bob", "AAA", 5, 40.0, 45.0, 5.0),
+    ]
+    for block in (1, 7, 10, 1_000_000):
+        assert sorted(rows_of(accounts.realized_gains(orders, block=block))) == expected
+
+
+def test_swapping_sides_swaps_cost_and_proceeds(spark, odd):
+    orders = read_table(spark, odd, "order_docs")
+    action = lambda leg: F.lower(F.trim(leg["action"]))
+    other = lambda leg: F.when(action(leg) == "buy", "sell").when(action(leg) == "sell", "buy")
+    swapped = orders.withColumn("transactions", F.transform("transactions", lambda leg: leg.withField("action", other(leg))))
+    gains = rows_of(accounts.realized_gains(orders))
+    assert gains and sorted(gains) == sorted((*r[:4], r[5], r[4], -r[6]) for r in rows_of(accounts.realized_gains(swapped)))

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import date, datetime
 
 import pytest
 
@@ -29,6 +30,34 @@ def test_distinct_traders_within_five_percent(spark, request, dataset):
             assert abs(est - n) <= 0.05 * n
 
 
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_traders_of_overlapping_spans_within_five_percent(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    spans = [*orders.calendar_spans(2023, 2024), (date(2023, 1, 5), date(2024, 3, 1)), (date(2024, 2, 29), date(2024, 2, 29))]
+    assert len(spans) == 36
+    got = {tuple(r[:3]): r[3] for r in rows_of(orders.traders_by_date_span(spark, folder, spans))}
+    values = ", ".join(f"(DATE '{first}', DATE '{last}')" for first, last in spans)
+    exact = duck(folder).sql(
+        f"WITH {LEGS_CTE}, spans(first, last) AS (VALUES {values}) "
+        "SELECT first, last, ticker, count(DISTINCT user_id) FROM legs JOIN spans ON ts::DATE BETWEEN first AND last "
+        "WHERE ticker IS NOT NULL GROUP BY 1, 2, 3"
+    ).fetchall()
+    assert len(got) == len(exact)
+    for first, last, ticker, n in exact:
+        assert abs(got[(first, last, ticker)] - n) <= 0.05 * n
+
+
+def test_an_account_counts_once_in_a_span_and_missing_ones_never(spark):
+    leg = [{"ticker": "AAA", "action": "buy", "shares": 1, "price": 1.0}]
+    # Accounts are made up for the test; one has an empty id and one none.
+    rows = [("a", "ann", 1), ("b", "ann", 2), ("c", "", 2), ("d", None, 3)]
+    docs = spark.createDataFrame([(i, user, f"2024-01-0{day} 10:00:00", leg, datetime(2024, 2, 1)) for i, user, day in rows], ORDER_DOCS)
+    daily = analytics.daily_accounts(docs)
+    spans = [(date(2024, 1, 1), date(2024, 1, 3)), (date(2024, 1, 3), date(2024, 1, 4)), (date(2025, 1, 1), date(2025, 1, 1))]
+    assert sorted(r.traders for r in analytics.traders_by_span(daily, spans).collect()) == [0, 2]
+    assert analytics.traders_by_span(daily, []).collect() == []
+
+
 @pytest.mark.parametrize("dataset", ["sf0001", "odd"])
 def test_price_quantiles_within_one_percent_of_rank(spark, request, dataset):
     folder = request.getfixturevalue(dataset)

@@ -88,3 +88,39 @@ def test_month_upsert_is_idempotent_and_leaves_other_months_alone(spark, tmp_pat
         (dt.datetime(2024, 2, 1, 9), "AAA", 5),
     ]
     assert {p: open(p, "rb").read() for p in glob.glob(f"{table}/month=2024-02/*.parquet")} == february
+
+
+def test_late_orders_join_sessions_and_copies_count_once(spark, tmp_path):
+    feed, table, ckpt = str(tmp_path / "in"), str(tmp_path / "sessions"), str(tmp_path / "ckpt")
+    day, second = "2024-01-31", lambda *at: dt.datetime(2024, 1, 31, *at)
+
+    def run():
+        jobs.start_account_sessions(spark, sources.order_stream(spark, feed), table, ckpt).awaitTermination()
+        return sorted(tuple(r)[1:] for r in jobs.read_account_sessions(spark, table).collect())
+
+    _land(spark, feed, [_doc("a", f"{day} 09:00:00", "AAA", 10, 1.0), _doc("b", f"{day} 09:50:00", "AAA", 20, 1.0)])
+    _land(spark, feed, [_doc("c", f"{day} 23:50:00", "AAA", 1, 1.0), _doc("x", "junk", "AAA", 1, 1.0)])
+    apart = [(second(9), second(9), 1, 10), (second(9, 50), second(9, 50), 1, 20), (second(23, 50), second(23, 50), 1, 1)]
+    assert run() == apart
+    # A copy of the first order, one that closes the gap, and one past midnight and month end.
+    _land(spark, feed, [_doc("a", f"{day} 09:00:00", "AAA", 10, 1.0), _doc("d", f"{day} 09:25:00", "AAA", 5, 1.0)])
+    _land(spark, feed, [_doc("e", "2024-02-01 00:10:00", "AAA", 2, 1.0), _doc("d", f"{day} 09:25:00", "AAA", 5, 1.0)])
+    joined = [(second(9), second(9, 50), 3, 35), (second(23, 50), dt.datetime(2024, 2, 1, 0, 10), 2, 3)]
+    assert run() == joined
+    # An order inside of a session, and then nothing new.
+    _land(spark, feed, [_doc("f", f"{day} 09:30:00", "AAA", 5, 1.0)])
+    joined[0] = (second(9), second(9, 50), 4, 40)
+    assert run() == joined
+    assert run() == joined
+
+
+def test_a_repeated_batch_of_sessions_changes_nothing(spark, tmp_path):
+    feed, table, ckpt = str(tmp_path / "in"), str(tmp_path / "sessions"), tmp_path / "ckpt"
+    _land(spark, feed, [_doc("a", "2024-01-31 09:00:00", "AAA", 10, 1.0)])
+    start = lambda: jobs.start_account_sessions(spark, sources.order_stream(spark, feed), table, str(ckpt)).awaitTermination()
+    start()
+    # Without its commit, the batch runs again, as after a crash just before it.
+    for commit in (ckpt / "commits").glob("*0*"):
+        commit.unlink()
+    start()
+    assert [r.orders for r in jobs.read_account_sessions(spark, table).collect()] == [1]

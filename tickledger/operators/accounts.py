@@ -15,11 +15,15 @@ from tickledger.operators.joins import broadcast_if_small
 from tickledger.operators.trades import dedupe_order_docs, normalize_trades, unique_quote_prices
 
 
+def with_account_and_time(orders: DataFrame) -> DataFrame:
+    """The orders that have an account and a valid time, with that time as `timestamp`."""
+    timed = orders.withColumn("timestamp", order_time(F.col("timestamp")))
+    return timed.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+
+
 def account_orders(orders: DataFrame) -> DataFrame:
     """The first copy of each order that has an account and a valid time, with that time as `timestamp`."""
-    documents = orders.select("transaction_id", "user_id", "timestamp", "transactions", "received_at")
-    timed = dedupe_order_docs(documents).withColumn("timestamp", order_time(F.col("timestamp")))
-    return timed.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    return with_account_and_time(dedupe_order_docs(orders.select("transaction_id", "user_id", "timestamp", "transactions", "received_at")))
 
 
 def account_trades(orders: DataFrame) -> DataFrame:
@@ -135,12 +139,12 @@ def account_statements(orders: DataFrame, quotes: DataFrame, first: str = "2023-
 
 
 def merge_sessions(rows: DataFrame, gap: str, *within: str) -> DataFrame:
-    """Join what is less than `gap` apart, in each group of `within`.
+    """Join what overlaps or is less than `gap` apart, in each group of `within`.
 
-    `rows` has the columns of sessions and no two that overlap in a group.
+    `rows` has the columns of sessions. Single moments may lie inside of longer ones.
     """
     in_order = Window.partitionBy(*within).orderBy("session_start")
-    before = F.lag("session_end").over(in_order)
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.coalesce(F.col("session_start") >= before + F.expr(f"INTERVAL {gap}"), F.lit(True))
     numbered = rows.withColumn("new", new.cast("int")).withColumn("session", F.sum("new").over(in_order))
     return numbered.groupBy(*within, "session").agg(
@@ -159,15 +163,77 @@ def order_moments(orders: DataFrame) -> DataFrame:
     return placed.select("user_id", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"), "orders", "shares")
 
 
+def daily_sessions(moments: DataFrame, gap: str) -> DataFrame:
+    """Sessions cut at midnight, from moments and other such sessions."""
+    by_day = moments.withColumn("day", F.to_date("session_start"))
+    return merge_sessions(by_day, gap, "user_id", "day").select("user_id", "session_start", "session_end", "orders", "shares")
+
+
+def whole_sessions(daily: DataFrame, gap: str) -> DataFrame:
+    """Sessions that may run past midnight, from those cut there."""
+    return merge_sessions(daily, gap, "user_id").select("user_id", "session_start", "session_end", "orders", "shares")
+
+
 def account_sessions(orders: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Trading sessions of each account: runs of orders less than `gap` apart, with their orders and shares.
 
     Orders are first joined within each day and then across days, so that a task
     holds a day of a busy account, or its sessions, but never all of its orders.
     """
-    moments = order_moments(account_orders(orders)).withColumn("day", F.to_date("session_start"))
-    daily = merge_sessions(moments, gap, "user_id", "day").drop("day")
-    return merge_sessions(daily, gap, "user_id").select("user_id", "session_start", "session_end", "orders", "shares")
+    return whole_sessions(daily_sessions(order_moments(account_orders(orders)), gap), gap)
+
+
+def share_positions(trades: DataFrame) -> DataFrame:
+    """Trades with the numbers of their shares: those after `before` up to `upto`, counted per account, ticker and side.
+
+    Shares are numbered by time, order and place in the order. They are counted
+    within each day first, and only the days' sums are added up along an account's
+    history, so that a task holds a day of a busy account but not all of its trades.
+    """
+    keys = ["user_id", "ticker", "side", "day"]
+    by_day = trades.withColumn("day", F.to_date("timestamp")).withColumn("shares", F.col("shares").cast("bigint"))
+    earlier = Window.partitionBy("user_id", "ticker", "side").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = by_day.groupBy(*keys).agg(F.sum("shares").alias("of_day"))
+    carried = days.select(*keys, F.coalesce(F.sum("of_day").over(earlier), F.lit(0)).alias("carried"))
+    in_day = Window.partitionBy(*keys).orderBy("timestamp", "transaction_id", "leg_no").rowsBetween(Window.unboundedPreceding, 0)
+    counted = by_day.withColumn("in_day", F.sum("shares").over(in_day)).join(carried, keys)
+    upto = F.col("carried") + F.col("in_day")
+    return counted.withColumn("upto", upto).withColumn("before", upto - F.col("shares")).drop("day", "in_day", "carried")
+
+
+def realized_gains(orders: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Per month, account and ticker: what the shares both bought and sold cost and brought, first in, first out.
+
+    The n-th share bought is matched with the n-th share sold, whichever came
+    first, in the month of the later trade. Share numbers are cut into blocks of
+    `block`, and trades at the blocks' borders. Blocks are matched independently,
+    so a task holds at most two trades for each of a block's shares, however
+    much an account trades.
+    """
+    trades = account_trades(orders).withColumn("price", _cents(F.col("price"))).where((F.col("shares") > 0) & F.col("price").isNotNull())
+    last = F.col("upto") - 1
+    blocks = F.sequence(F.floor(F.col("before") / block), F.floor(last / block))
+    pieces = share_positions(trades).withColumn("block", F.explode(blocks))
+    pieces = pieces.withColumn("upto", F.least("upto", (F.col("block") + 1) * block))
+
+    # Between two neighbouring ends of trades, all shares have one purchase and one sale:
+    # on either side, the trade with the next end from there on.
+    downwards = Window.partitionBy("user_id", "ticker", "block").orderBy(F.desc("upto"))
+    trade = F.struct("timestamp", "price")
+    matching = lambda side: F.last(F.when(F.col("side") == side, trade), ignorenulls=True).over(downwards)
+    count = F.col("upto") - F.coalesce(F.lead("upto").over(downwards), F.col("block") * block)
+    matches = pieces.select("user_id", "ticker", count.alias("count"), matching(1).alias("bought"), matching(-1).alias("sold"))
+    matches = matches.where((F.col("count") > 0) & F.col("bought").isNotNull() & F.col("sold").isNotNull())
+
+    value = lambda side: F.sum(F.col("count").cast("decimal(10,0)") * F.col(f"{side}.price"))
+    later = F.greatest("bought.timestamp", "sold.timestamp")
+    sums = matches.groupBy(month_label(later).alias("month"), "user_id", "ticker").agg(
+        F.sum("count").alias("shares"), value("bought").alias("cost"), value("sold").alias("proceeds")
+    )
+    gain = F.col("proceeds") - F.col("cost")
+    return sums.select(
+        "month", "user_id", "ticker", "shares", F.col("cost").cast("double"), F.col("proceeds").cast("double"), gain.cast("double").alias("gain")
+    )
 
 
 def wash_trades(orders: DataFrame, minutes: int = 5) -> DataFrame:

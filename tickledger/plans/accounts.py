@@ -1,4 +1,4 @@
-"""Account jobs: execution costs, monthly statements and trading sessions."""
+"""Account jobs: execution costs, monthly statements, realized gains, trading sessions and wash trades."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -7,7 +7,7 @@ from tickledger.operators import accounts
 from tickledger.plans.oracle_sql import BAR_SUMS_CTE, LEGS_CTE, round_cents
 from tickledger.plans.orders import DEDUPED_CTE
 from tickledger.session import ensure_checkpoint_dir, run_dir, use_utc
-from tickledger.sources.tables import read_table
+from tickledger.sources.tables import read_table, replace_table
 
 STATEMENTS = T.StructType(
     [
@@ -23,6 +23,18 @@ STATEMENTS = T.StructType(
     ]
 )
 
+GAINS = T.StructType(
+    [
+        T.StructField("month", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("shares", T.LongType()),
+        T.StructField("cost", T.DoubleType()),
+        T.StructField("proceeds", T.DoubleType()),
+        T.StructField("gain", T.DoubleType()),
+    ]
+)
+
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
@@ -45,12 +57,6 @@ def wash_trades(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.wash_trades(_orders(spark, folder))
 
 
-def replace_table(rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Store rows by month at `path`, replacing the whole table there, and return it as stored."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
-    return rows.sparkSession.read.schema(schema).parquet(path)
-
-
 def account_statements_job(
     spark: SparkSession, folder: str, first: str = "2023-01", last: str = "2024-12", out: str | None = None
 ) -> DataFrame:
@@ -59,6 +65,12 @@ def account_statements_job(
     return replace_table(statements, out or run_dir(spark, "account_statements"), STATEMENTS).select(STATEMENTS.names)
 
 
+def realized_gains_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store each account's realized gains per month and ticker at `out`; a rerun replaces them."""
+    gains = accounts.realized_gains(_orders(spark, folder))
+    return replace_table(gains, out or run_dir(spark, "realized_gains"), GAINS).select(GAINS.names)
+
+
 TRADES_CTE = rf"""{DEDUPED_CTE},
 account_orders AS (
   SELECT transaction_id, user_id, transactions,
@@ -118,6 +130,22 @@ SELECT strftime(p.start, '%Y-%m') AS month, p.user_id, p.ticker, opening_shares,
 FROM positions p LEFT JOIN closing c ON p.start = c.start AND p.ticker = c.ticker
 WHERE traded OR opening_shares <> 0"""
 
+REALIZED_GAINS_JOB_SQL = f"""WITH {TRADES_CTE},
+counted AS (
+  SELECT user_id, ticker, side, ts, round(price * 100)::HUGEINT AS cents, upto - shares AS before, upto
+  FROM (SELECT *, sum(shares) OVER (PARTITION BY user_id, ticker, side ORDER BY ts, transaction_id, leg_no) AS upto
+        FROM trades WHERE shares > 0 AND price IS NOT NULL)
+),
+matches AS (
+  SELECT strftime(greatest(b.ts, s.ts), '%Y-%m') AS month, b.user_id, b.ticker,
+         least(b.upto, s.upto) - greatest(b.before, s.before) AS n, b.cents AS paid, s.cents AS got
+  FROM counted b JOIN counted s ON b.user_id = s.user_id AND b.ticker = s.ticker AND b.before < s.upto AND s.before < b.upto
+  WHERE b.side = 1 AND s.side = -1
+)
+SELECT month, user_id, ticker, sum(n)::BIGINT AS shares, sum(n * paid)::DOUBLE / 100 AS cost,
+       sum(n * got)::DOUBLE / 100 AS proceeds, sum(n * (got - paid))::DOUBLE / 100 AS gain
+FROM matches GROUP BY 1, 2, 3"""
+
 ACCOUNT_SESSIONS_SQL = f"""WITH {TRADES_CTE},
 placed AS (
   SELECT user_id, ts, coalesce(list_sum(list_transform(transactions, lambda leg: leg.shares)), 0) AS shares FROM account_orders

@@ -1,13 +1,25 @@
 """Order-document jobs: deduplication, nesting, quote pricing and account analytics."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickledger.functions.timefmt import order_time
+from tickledger.functions.timefmt import month_label, order_time
 from tickledger.operators import analytics, bars, trades
 from tickledger.plans.oracle_sql import BAR_SUMS_CTE, BARS_CTE, LEGS_CTE, PRICED
-from tickledger.session import use_utc
-from tickledger.sources.tables import read_table
+from tickledger.session import run_dir, use_utc
+from tickledger.sources.tables import read_table, replace_table
+
+DAILY_ACCOUNTS = T.StructType(
+    [
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("accounts", T.BinaryType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +73,35 @@ def approx_distinct_traders(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_traders(_orders(spark, folder))
 
 
+def calendar_spans(first_year: int, last_year: int) -> list[tuple[date, date]]:
+    """First and last day of every month, quarter and year from `first_year` to `last_year`."""
+    spans = []
+    for months in (1, 3, 12):
+        for start in range(12 * first_year, 12 * last_year + 12, months):
+            after = start + months
+            spans.append((date(start // 12, start % 12 + 1, 1), date(after // 12, after % 12 + 1, 1) - timedelta(days=1)))
+    return spans
+
+
+def store_daily_accounts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Store a sketch of the accounts trading each ticker on each day at `out`, by month, and return the table."""
+    daily = analytics.daily_accounts(_orders(spark, folder))
+    return replace_table(daily.withColumn("month", month_label(F.col("trade_date"))), out, DAILY_ACCOUNTS)
+
+
+def traders_by_date_span(
+    spark: SparkSession, folder: str, spans: list[tuple[date, date]] | None = None, out: str | None = None
+) -> DataFrame:
+    """Estimated distinct accounts per ticker in each span of dates, from daily summaries stored at `out`.
+
+    Orders are read once, to store the summaries; `analytics.traders_by_span`
+    answers further spans from these. The default is every month, quarter and
+    year of 2023 and 2024.
+    """
+    daily = store_daily_accounts(spark, folder, out or run_dir(spark, "daily_accounts"))
+    return analytics.traders_by_span(daily, calendar_spans(2023, 2024) if spans is None else spans)
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of leg prices per ticker and month."""
     return analytics.approx_price_quantiles(trades.normalize_trades(_orders(spark, folder)))

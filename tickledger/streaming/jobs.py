@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickledger.functions.numeric import large_notional, limbs_to_decimal, notional_limbs, usable_price
-from tickledger.functions.timefmt import hour_start
-from tickledger.operators import bars, ingest, reports, trades
+from tickledger.functions.timefmt import hour_start, month_label
+from tickledger.operators import accounts, bars, ingest, reports, trades
 from tickledger.schemas import HOURLY_FACTS, report_schema
 from tickledger.session import use_utc
-from tickledger.streaming.sinks import read_month_table, read_stored, replace_months, upsert_months
+from tickledger.streaming.sinks import exchange_months, finish_exchange, read_month_table, read_stored, replace_months, upsert_months
 
 BAR_STATE = T.StructType(
     [
@@ -53,6 +53,17 @@ HOUR_STATE = T.StructType(
     ]
 )
 
+SESSION_STATE = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("shares", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str, batch_fn=None, path=None) -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
@@ -275,18 +286,14 @@ def _first_copy(key, batches, state):
     yield first[["transaction_id", "doc", "received_at"]]
 
 
-def start_dedupe_orders(
-    spark: SparkSession, orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append each order id once, as first received, to the Parquet table at `table`.
+def first_copies(orders: DataFrame) -> DataFrame:
+    """Stream of each order id once, as first received.
 
     State holds one arrival time per id seen (checkpointed with the query).
     All copies of an id within a micro-batch are compared, so the earliest
     copy wins even when re-deliveries share a batch; a copy arriving in a
-    later batch is dropped. The document crosses into Python as one JSON
-    text, and the file sink commits each batch exactly once.
+    later batch is dropped. The document crosses into Python as one JSON text.
     """
-    use_utc(spark)
     doc_cols = [c for c in orders.columns if c not in ("transaction_id", "received_at")]
     packed = orders.select(
         "transaction_id",
@@ -297,10 +304,61 @@ def start_dedupe_orders(
         _first_copy, _FIRST_COPY_OUT, _FIRST_COPY_STATE, "append", "NoTimeout"
     )
     doc_schema = T.StructType([f for f in orders.schema.fields if f.name in doc_cols])
-    out = firsts.select(
+    return firsts.select(
         "transaction_id", F.from_json("doc", doc_schema, _DOC_JSON_OPTIONS).alias("d"), "received_at"
     ).select("transaction_id", *[F.col(f"d.{c}").alias(c) for c in doc_cols], "received_at")
-    return _start(out, "dedupe_orders", checkpoint, trigger or {"availableNow": True}, "append", path=table)
+
+
+def start_dedupe_orders(
+    spark: SparkSession, orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each order id once, as first received, to the Parquet table at `table`.
+
+    The file sink commits each batch exactly once.
+    """
+    use_utc(spark)
+    return _start(first_copies(orders), "dedupe_orders", checkpoint, trigger or {"availableNow": True}, "append", path=table)
+
+
+def start_account_sessions(
+    spark: SparkSession, orders: DataFrame, table: str, checkpoint: str, gap: str = "30 minutes", trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep each account's trading sessions current in the table at `table`.
+
+    The table holds sessions cut at midnight, so an order, however late, only
+    changes its account's sessions of one day: it starts one, lengthens one or
+    joins two. `read_account_sessions` joins them across days. Rows carry the
+    micro-batch that last changed them, by which a batch that is repeated after a
+    crash finds that it has been applied.
+    """
+    use_utc(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        finish_exchange(session, table, SESSION_STATE, "session_start")
+        new = accounts.order_moments(accounts.with_account_and_time(batch)).persist()
+        try:
+            months = [row["month"] for row in new.select(month_label(F.col("session_start")).alias("month")).distinct().collect()]
+            stored = read_month_table(session, table, SESSION_STATE).where(F.col("month").isin(months)).drop("month")
+            if not months or not stored.where(F.col("batch_id") == batch_id).isEmpty():
+                return
+            day = F.to_date("session_start").alias("day")
+            touched = new.select("user_id", day).distinct()
+            by_day = stored.select("*", day)
+            changed = by_day.join(touched, ["user_id", "day"], "left_semi").select(new.columns)
+            merged = accounts.daily_sessions(changed.unionByName(new), gap).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            kept = by_day.join(touched, ["user_id", "day"], "left_anti").select(SESSION_STATE.names)
+            exchange_months(kept.unionByName(merged), table, SESSION_STATE, "session_start")
+        finally:
+            new.unpersist()
+
+    needed = orders.select("transaction_id", "user_id", "timestamp", "transactions", "received_at")
+    return _start(first_copies(needed), "account_sessions", checkpoint, trigger or {"availableNow": True}, "append", write)
+
+
+def read_account_sessions(spark: SparkSession, table: str, gap: str = "30 minutes") -> DataFrame:
+    """The sessions kept by `start_account_sessions` with the same gap, those past midnight in one piece."""
+    return accounts.whole_sessions(read_month_table(spark, table, SESSION_STATE), gap)
 
 
 def start_bars_watermark(
