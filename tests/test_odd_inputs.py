@@ -101,6 +101,24 @@ def test_a_month_rebuilt_without_rows_loses_its_old_ones(spark, sf0001, tmp_path
     assert {tuple(row) for row in after} == {tuple(row) for row in before if row.month != "2024-06"}
 
 
+def test_a_crash_while_rebuilding_a_month_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
+    path = str(tmp_path / "facts")
+    complete = rows_of(store.fact_columns(store.build_facts_table(spark, sf0001, path)))
+    orders, companies, ticks = (read_table(spark, sf0001, name) for name in ("order_docs", "companies", "index_ticks"))
+
+    def crash(rows, table, ts):
+        (tmp_path / "facts" / "month=2024-06").rename(tmp_path / "lost")
+        raise RuntimeError("crash")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "replace_months", crash)
+        with pytest.raises(RuntimeError):
+            store.rebuild_month(spark, path, "2024-06", orders, companies, ticks)
+    # The next change to the table, here of another month, finishes the exchange first.
+    store.rebuild_month(spark, path, "2024-05", orders, companies, ticks)
+    assert_same_rows(rows_of(store.fact_columns(store.read_facts(spark, path))), complete)
+
+
 def test_a_full_rebuild_replaces_all_months_whatever_the_session_says(spark, sf0001, tmp_path):
     path = str(tmp_path / "facts")
     facts = store.fact_columns(store.build_facts_table(spark, sf0001, path)).checkpoint()
