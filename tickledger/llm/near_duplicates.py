@@ -11,14 +11,18 @@ Inside a bucket, and later inside a group, sets are compared as stars: one centr
 with all sets not reached yet, then each set so reached as the next centre. This
 finds everything that links connect without listing pairs. Signatures first
 gather likely groups, loosely enough to lose no link; the full sets then decide.
-Crowded buckets and groups are cut into blocks, and every two blocks are compared
-in a task of their own.
+
+Crowded buckets and groups are cut into blocks. Each block also holds the crowd's
+few centres, so what links connect to the same centre in any block is one group
+already. Only the rest, which is small where a crowd consists of near copies, is
+then compared with every block: the work grows with the crowd, not its square.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +42,11 @@ BLOCK_SHINGLES = 400_000
 BUNDLE_SIGNATURES = 50_000
 BUNDLE_SHINGLES = 800_000
 
+CENTRES = 4  # sets that all blocks of a crowd hold
+
+# What a comparison returns: links (a, b), and for members `a` of a crowd the centres they are connected to, as bits.
+FOUND = "a long, b long, crowd long, centres long"
+
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct shingles of each slice of texts: first row, sorted hashes, and each row's bounds in them.
@@ -118,8 +127,8 @@ def describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
             )
 
 
-def stars(cells: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that connect, in each cell, all rows that links connect.
+def stars(cells: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges that connect, in each cell, all rows that links connect, and for each row one that stands for all of these.
 
     `linked` says for pairs of rows whether they are linked. In each round every
     cell has one centre, compared with all of its rows not reached so far.
@@ -127,6 +136,7 @@ def stars(cells: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarr
     waiting = np.argsort(cells, kind="stable")
     reached = np.empty(0, dtype=np.int64)
     edges = [(reached, reached)]
+    root = np.arange(len(cells))
     while len(waiting):
         active, first = np.unique(cells[waiting], return_index=True)
         reached = reached[np.isin(cells[reached], active)]
@@ -139,13 +149,25 @@ def stars(cells: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarr
         a = centre[np.searchsorted(active, cells[waiting])]
         hit = linked(a, waiting) if len(waiting) else np.zeros(0, dtype=bool)
         edges.append((a[hit], waiting[hit]))
+        root[waiting[hit]] = root[a[hit]]
         reached, waiting = np.concatenate((reached, waiting[hit])), waiting[~hit]
-    return tuple(np.concatenate(side) for side in zip(*edges))
+    return *(np.concatenate(side) for side in zip(*edges)), root
+
+
+def found(bundle: pa.Table, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """The stars of a bundle of cells, and the centres that each member of a crowd is connected to in its cell."""
+    ids = bundle["id"].to_numpy()
+    a, b, root = stars(bundle["cell"].to_numpy(), linked)
+    links = pa.table({"a": ids[a], "b": ids[b], "crowd": pa.nulls(len(a), pa.int64()), "centres": pa.nulls(len(a), pa.int64())})
+    centres = np.zeros(len(ids), dtype=np.int64)
+    np.bitwise_or.at(centres, root, bundle["centres"].to_numpy())
+    members = pa.table({"a": ids, "b": pa.nulls(len(ids), pa.int64()), "crowd": bundle["crowd"], "centres": centres[root]})
+    return pa.concat_tables([links, members.filter(pc.is_valid(members["crowd"]))])
 
 
 def likely_links(bundle: pa.Table, min_percent: int) -> pa.Table:
     """Stars of sets whose signatures agree in so many bins that the sets may be linked."""
-    ids, sizes = bundle["id"].to_numpy(), bundle["n_shingles"].to_numpy()
+    sizes = bundle["n_shingles"].to_numpy()
     sketch = np.frombuffer(b"".join(bundle["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BINS)
     least = min_percent / 100
     # Five standard deviations below the least similarity; small sets fill few bins.
@@ -155,14 +177,12 @@ def likely_links(bundle: pa.Table, min_percent: int) -> pa.Table:
         same = np.concatenate([(sketch[a[i : i + 50_000]] == sketch[b[i : i + 50_000]]).mean(axis=1) for i in range(0, len(a), 50_000)])
         return same >= np.minimum(needed[a], needed[b])
 
-    a, b = stars(bundle["cell"].to_numpy(), linked)
-    return pa.table({"a": ids[a], "b": ids[b]})
+    return found(bundle, linked)
 
 
 def confirmed_links(bundle: pa.Table, min_percent: int) -> pa.Table:
     """Stars of sets that are linked by their full shingle sets."""
-    ids, cells = bundle["id"].to_numpy(), bundle["cell"].to_numpy()
-    sizes = bundle["n_shingles"].to_numpy()
+    cells, sizes = bundle["cell"].to_numpy(), bundle["n_shingles"].to_numpy()
     ends = np.cumsum(sizes)
     codes = np.frombuffer(b"".join(bundle["shingles"].to_pylist()), dtype=np.uint64)
     # A shingle's number differs from cell to cell, so that one mark serves all cells' centres.
@@ -181,24 +201,77 @@ def confirmed_links(bundle: pa.Table, min_percent: int) -> pa.Table:
         marked[centres] = False
         return 100 * shared >= min_percent * (sizes[a] + sizes[b] - shared)
 
-    a, b = stars(cells, linked)
-    return pa.table({"a": ids[a], "b": ids[b]})
+    return found(bundle, linked)
 
 
-def in_cells(members: DataFrame, weight: str, block: int, bundles: int) -> DataFrame:
-    """Deal members (columns id and gathering, the bucket or group) to cells that are small enough to compare.
+def in_blocks(members: DataFrame, block: int) -> DataFrame:
+    """Deal members to cells that are small enough to compare: their gathering, or a block of it if it is a crowd.
 
-    A gathering whose `weight` exceeds `block` is cut into blocks; each pair of
-    blocks is a cell, and a member is in the cells of its block. Bundles of cells
-    are what a task handles at once.
+    A crowd is a gathering whose weights add up to more than `block`. Its centres
+    are in all of its cells.
     """
-    totals = members.groupBy("gathering").agg(F.count("*").alias("held"), F.sum(weight).alias("total")).where("held > 1")
+    draws = [F.xxhash64("id", F.lit(i)) for i in range(CENTRES)]
+    totals = members.groupBy("gathering").agg(
+        F.count("*").alias("held"), F.sum("weight").alias("total"), *(F.min(draw).alias(f"least{i}") for i, draw in enumerate(draws))
+    )
     blocks = F.ceil(F.col("total") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks)
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = members.join(totals.drop("held"), "gathering").select("*", own.alias("own"), other.alias("other"))
-    cell = F.xxhash64("gathering", F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.withColumn("cell", cell).withColumn("bundle", F.pmod("cell", F.lit(bundles))).drop("own", "other", "total", "gathering")
+    centres = sum((F.when(draw == F.col(f"least{i}"), 1 << i).otherwise(0) for i, draw in enumerate(draws)), F.lit(0))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    dealt = members.join(totals.where("held > 1").withColumn("blocks", blocks), "gathering")
+    dealt = dealt.withColumn("centres", F.when(F.col("blocks") > 1, centres).otherwise(0).cast("long"))
+    places = F.when(F.col("centres") > 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return dealt.withColumn("place", F.explode(places)).select(
+        "id", "weight", F.xxhash64("gathering", "place").alias("cell"), F.when(F.col("blocks") > 1, F.col("gathering")).alias("crowd"), "centres"
+    )
+
+
+def unconnected(reached: DataFrame) -> DataFrame:
+    """The members of each crowd (crowd, id) that are not connected to the centre that connects most of it."""
+    members = reached.groupBy("crowd", F.col("a").alias("id")).agg(F.bit_or("centres").alias("centres")).checkpoint()
+    counts = [F.sum(F.col("centres").bitwiseAND(1 << i)) / (1 << i) for i in range(CENTRES)]
+    totals = members.groupBy("crowd").agg(F.array(*counts).alias("counts"))
+    most = totals.select("crowd", F.array_position("counts", F.array_max("counts")).alias("most")).checkpoint()
+    return members.join(most, "crowd").where("getbit(centres, int(most - 1)) = 0").select("crowd", "id")
+
+
+def rest_with_blocks(members: DataFrame, rest: DataFrame, block: int) -> DataFrame:
+    """Deal crowds to cells in which every member of `rest` meets every member of its crowd."""
+    marked = members.withColumnRenamed("gathering", "crowd").join(rest.withColumn("left", F.lit(True)), ["crowd", "id"], "left")
+    totals = marked.groupBy("crowd").agg(F.sum("weight").alias("total"), F.sum(F.when(F.col("left"), F.col("weight"))).alias("total_left"))
+    totals = totals.where("total_left > 0").select(
+        "crowd", F.ceil(F.col("total") / block).cast("int").alias("blocks"), F.ceil(F.col("total_left") / block).cast("int").alias("parts")
+    )
+    own, part = (F.pmod(F.xxhash64("id"), name).cast("int") for name in ("blocks", "parts"))
+    with_rest = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64("crowd", i, own))
+    with_all = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.xxhash64("crowd", part, i))
+    cells = F.when(F.col("left"), F.array_union(with_rest, with_all)).otherwise(with_rest)
+    return marked.join(totals, "crowd").select(
+        "id", "weight", F.explode(cells).alias("cell"), F.lit(None).cast("long").alias("crowd"), F.lit(0).cast("long").alias("centres")
+    )
+
+
+def links_within(
+    members: DataFrame, block: int, bundle: int, details: Callable[[DataFrame], DataFrame], compare: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Links (a, b) that connect all members of a gathering that links connect.
+
+    `members` has gathering, id and weight. `details` adds to cells what `compare`
+    needs of each id. A task compares cells of about the weight `bundle` at once.
+    """
+
+    def compared(cells: DataFrame) -> DataFrame:
+        cells = cells.checkpoint()
+        bundles = 1 + int(cells.agg(F.sum("weight")).first()[0] or 0) // bundle
+        dealt = cells.drop("weight").withColumn("bundle", F.pmod("cell", F.lit(bundles)))
+        return details(dealt).groupBy("bundle").applyInArrow(compare, FOUND).checkpoint()
+
+    first = compared(in_blocks(members, block))
+    links = first.where("b IS NOT NULL").select("a", "b")
+    rest = unconnected(first.where("crowd IS NOT NULL")).checkpoint()
+    if rest.isEmpty():
+        return links
+    crowds = members.join(rest.select(F.col("crowd").alias("gathering")).distinct(), "gathering", "left_semi")
+    return links.union(compared(rest_with_blocks(crowds, rest, block)).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
@@ -221,16 +294,13 @@ def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(first)
     sets = sets.select(*prints, F.col("first.doc_id").alias("id"), "first.bands", "first.sketch").checkpoint()
 
-    bundles = 1 + sets.count() * (BINS // width) // BUNDLE_SIGNATURES
-    in_buckets = sets.select("id", F.explode("bands").alias("gathering"))
-    cells = in_cells(in_buckets.withColumn("one", F.lit(1)), "one", BLOCK_SIGNATURES, bundles).drop("one")
-    sketches = cells.join(sets.select("id", "n_shingles", "sketch"), "id")
-    likely = sketches.groupBy("bundle").applyInArrow(lambda bundle: likely_links(bundle, min_percent), "a long, b long")
+    in_buckets = sets.select("id", F.explode("bands").alias("gathering"), F.lit(1).alias("weight"))
+    sketches = sets.select("id", "n_shingles", "sketch")
+    likely = links_within(
+        in_buckets, BLOCK_SIGNATURES, BUNDLE_SIGNATURES, lambda cells: cells.join(sketches, "id"), lambda bundle: likely_links(bundle, min_percent)
+    )
     groups = connected_components(likely).withColumnRenamed("node", "id").withColumnRenamed("component", "gathering")
-
-    sizes = groups.join(sets.select("id", "n_shingles"), "id")
-    shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    cells = in_cells(sizes, "n_shingles", BLOCK_SHINGLES, 1 + shingles // BUNDLE_SHINGLES).drop("n_shingles")
+    in_groups = groups.join(sets.select("id", F.col("n_shingles").alias("weight")), "id")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,9 +311,11 @@ def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
                     [part.column("id"), pa.array(np.diff(bounds), pa.int64()), held], ["id", "n_shingles", "shingles"]
                 )
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups.select("id"), "id", "left_semi")
-    texts = texts.mapInArrow(full_sets, "id long, n_shingles long, shingles binary")
-    links = cells.join(texts, "id").groupBy("bundle").applyInArrow(lambda bundle: confirmed_links(bundle, min_percent), "a long, b long")
+    def with_sets(cells: DataFrame) -> DataFrame:
+        texts = documents.select(F.col("doc_id").alias("id"), "text").join(cells.select("id"), "id", "left_semi")
+        return cells.join(texts.mapInArrow(full_sets, "id long, n_shingles long, shingles binary"), "id")
+
+    links = links_within(in_groups, BLOCK_SHINGLES, BUNDLE_SHINGLES, with_sets, lambda bundle: confirmed_links(bundle, min_percent))
     components = connected_components(links)
 
     named = sets.join(components, F.col("id") == F.col("node"), "left").select(
