@@ -8,6 +8,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -183,6 +184,30 @@ def test_words_in_every_document_crowd_no_bucket(spark, monkeypatch):
     assert sum(gone for _, gone, _ in expected.values()) >= 19 * 27
 
 
+def test_a_passage_in_every_document_spreads_over_buckets(spark, monkeypatch):
+    compare = repeats.compare
+
+    def compare_few(bucket):
+        hashes = repeats.unpack(bucket.filter(pc.equal(bucket["kind"], repeats.HASHED)))[1]
+        copies = np.unique(np.frombuffer(hashes, dtype=np.uint64), return_counts=True)[1].max(initial=0)
+        assert copies < 60, f"{copies} copies of a window in one bucket"
+        return compare(bucket)
+
+    settle, settled = repeats.settle, []
+    monkeypatch.setattr(repeats, "settle", lambda found: settled.append(True) or settle(found))
+    monkeypatch.setattr(repeats, "compare", compare_few)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(repeats, "COMPARED_BYTES", 1_000)
+    monkeypatch.setattr(repeats, "CROWD", 100)
+    passage = prose(30)
+    frame = spark.createDataFrame([(i, f"{prose(40)} {passage} {prose(40)}") for i in range(400)], "doc_id long, text string")
+    frame = frame.repartition(4).checkpoint()
+    expected = scan_for_repeats(frame)
+    assert by_id(repeats.remove_repeats(frame), "n_words", "n_removed", "text") == expected
+    assert sum(gone for _, gone, _ in expected.values()) >= 399 * 30
+    assert settled, "no window was crowded"
+
+
 @pytest.mark.parametrize("blocks,percent", [(None, 85), ((3, 500), 85), (None, 80)])
 def test_near_duplicates_match_all_pairs(documents, monkeypatch, blocks, percent):
     if blocks:  # groups are then cut and compared in several cells
@@ -203,6 +228,31 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch, blocks, percent
     assert max(Counter(group.values()).values()) >= 12
 
 
+def test_compared_rows_grow_with_a_crowd_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20 * 300)
+    compared = []
+
+    def counted(deal):
+        def dealt(*args):
+            cells = deal(*args)
+            compared.append(cells.count())
+            return cells
+
+        return dealt
+
+    for name in ("in_blocks", "rest_with_blocks"):
+        monkeypatch.setattr(near_duplicates, name, counted(getattr(near_duplicates, name)))
+    base, rows = prose(300).split(), {}
+    for copies in (100, 200):
+        compared.clear()
+        texts = [" ".join([*base[:i], f"changed{i}", *base[i + 1 :]]) for i in range(copies)]
+        found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert found.where("component_id != 0").isEmpty()
+        rows[copies] = sum(compared)
+    assert rows[200] < 2.4 * rows[100]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {row.node: row.component for row in components.connected_components(edges).collect()}

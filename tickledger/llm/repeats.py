@@ -12,9 +12,12 @@ everywhere reaches its bucket once for some megabytes of text, not once a copy.
 
 Words that many documents hold, such as a name in a footer, can be the minimiser
 of millions of different windows. The windows of such a crowded minimiser travel
-one by one, as hashes, to buckets that follow from the whole window.
+one by one, as hashes, to buckets that follow from the whole window and from a
+number drawn for where it was read: even a passage that is found everywhere
+spreads over many buckets. What is first there is then compared once more.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import compress
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickledger.llm.word_hashes import Words, mix, words
+from tickledger.session import ensure_checkpoint_dir
 
 WINDOW = 20
 SEED_WORDS = 3
@@ -34,12 +38,15 @@ BUCKET_BYTES = 8_000_000
 COMPARED_BYTES = 2_000_000
 COUNTED_BYTES = 16_000_000
 CROWD = 500_000  # windows that one minimiser may bring to a bucket
+SLOTS = 1 << 24  # crowded minimisers are told by their last bits, so that their list has a fixed size
 
 # Stretches of windows: document (id and text hash), first window, number of windows, bytes of text.
 SPANS = {"doc_id": np.int64, "text_key": np.int64, "start": np.int32, "count": np.int32, "bytes": np.int32}
 # What a row for a bucket holds: windows as text, windows as hashes, or repeats that are already known.
 TEXT, HASHED, KNOWN = range(3)
 SENT = "bucket long, kind long, spans long, size long, packed binary"
+# What comes out: stretches of repeats and, with their hash, windows that may still be repeats of others.
+COMPARED = "doc_id long, text_key long, start long, count long, code long"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CODEC = pa.Codec("zstd", compression_level=3)
 
@@ -122,23 +129,39 @@ def count_windows(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[p
         yield counted()
 
 
-def crowded_minimisers(held: DataFrame, size: int) -> np.ndarray:
-    """All minimisers of CROWD windows or more, and none of less than half as many; `size` is the bytes of text.
+def crowded_slots(held: DataFrame, size: int) -> np.ndarray:
+    """The slots of all minimisers of CROWD windows or more, as bits; `size` is the bytes of text.
 
-    What the tasks leave out as rare adds up to less than half a crowd for any minimiser.
+    What the tasks leave out as rare adds up to less than half a crowd for any
+    minimiser, so half a crowd is enough here. Windows that are taken for crowded
+    as they share a slot only travel another way.
     """
     counts = held.mapInArrow(lambda batches: count_windows(batches, CROWD / 2 / size), "minimiser long, windows long")
     crowded = counts.groupBy("minimiser").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= CROWD / 2)
-    return np.array([row.minimiser for row in crowded.collect()], dtype=np.int64).view(np.uint64)
+    slots = crowded.select(F.col("minimiser").bitwiseAND(SLOTS - 1).alias("slot"))
+    bits = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
+    found = np.zeros(SLOTS // 64, dtype=np.int64)
+    for row in bits.collect():  # at most SLOTS / 64 rows
+        found[row.at] = row.bits
+    return found.view(np.uint64)
 
 
-def send(batches: Iterator[pa.RecordBatch], buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows for each bucket: stretches of windows to compare there, and repeats that are already known."""
+def in_slots(minimiser: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which minimisers have their slot's bit set."""
+    slot = minimiser & np.uint64(SLOTS - 1)
+    return (slots[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def send(batches: Iterator[pa.RecordBatch], buckets: int, crowded: np.ndarray, spread: int) -> Iterator[pa.RecordBatch]:
+    """Rows for each bucket: stretches of windows to compare there, and repeats that are already known.
+
+    `spread` is the number of buckets that equal windows of a crowded minimiser may go to.
+    """
     for part, windows in compared(batches):
         at, codes, row, start, doc_id, text_key, repeat = windows.values()
         seed = minimisers(part)[at]
-        kind = np.where(repeat, KNOWN, np.where(np.isin(seed, crowded), HASHED, TEXT))
-        seed = np.where(kind == HASHED, codes, seed)
+        kind = np.where(repeat, KNOWN, np.where(in_slots(seed, crowded), HASHED, TEXT))
+        seed = np.where(kind == HASHED, codes + mix(doc_id[:1].view(np.uint64)) % np.uint64(spread), seed)
         # Neighbours with equal hashes are repeats, so a hashed window is a stretch of its own.
         first, count = stretches(row, np.where(repeat, 0, seed), kind, start - np.arange(len(start)))
         begins, ends = part.starts[at[first]], part.ends[at[first] + count + WINDOW - 2]
@@ -175,9 +198,9 @@ def unpack(rows: pa.Table) -> tuple[dict[str, np.ndarray], bytes]:
 
 
 def compare(bucket: pa.Table) -> pa.Table:
-    """The repeats of one bucket, as stretches of windows."""
+    """The repeats of one bucket, as stretches of windows, and the hashed windows that are none here."""
     (spans, text), (hashed, hashes), (known, _) = (unpack(bucket.filter(pc.equal(bucket["kind"], kind))) for kind in (TEXT, HASHED, KNOWN))
-    found = [known]
+    found, codes_left = [known], np.empty(0, dtype=np.int64)
     if text or hashes:
         offsets = np.concatenate(([0], np.cumsum(spans["bytes"])))
         column = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
@@ -191,13 +214,28 @@ def compare(bucket: pa.Table) -> pa.Table:
         start = np.concatenate((start, hashed["start"]))
         doc_id, text_key = (np.concatenate((spans[name][span], hashed[name])) for name in ("doc_id", "text_key"))
         order = np.lexsort((text_key, start, doc_id))
-        codes, start, doc_id, text_key = codes[order], start[order], doc_id[order], text_key[order]
+        codes, start, doc_id, text_key, by_hash = codes[order], start[order], doc_id[order], text_key[order], order >= len(span)
         places = np.cumsum(np.concatenate(([0], (np.diff(doc_id) != 0) | (np.diff(start) != 0))))
         repeat = later(codes, places)
+        left = by_hash & ~repeat
+        codes_left = codes[left].view(np.int64)
+        unsure = {"doc_id": doc_id[left], "text_key": text_key[left], "start": start[left], "count": np.ones(len(codes_left), dtype=np.int64)}
         start, doc_id, text_key = start[repeat], doc_id[repeat], text_key[repeat]
         first, count = stretches(doc_id, text_key, start - np.arange(len(start)))
         found.append({"doc_id": doc_id[first], "text_key": text_key[first], "start": start[first], "count": count})
-    return pa.table({name: np.concatenate([part[name] for part in found]) for name in ("doc_id", "text_key", "start", "count")})
+        found.append(unsure)
+    columns = {name: np.concatenate([part[name] for part in found]) for name in ("doc_id", "text_key", "start", "count")}
+    sure = len(columns["doc_id"]) - len(codes_left)
+    return pa.table(columns | {"code": pa.concat_arrays([pa.nulls(sure, pa.int64()), pa.array(codes_left)])})
+
+
+def settle(compared_: DataFrame) -> DataFrame:
+    """All repeats, given what the buckets found: of the windows left with equal hashes, the first stays."""
+    compared_ = compared_.checkpoint()
+    unsure = compared_.where("code IS NOT NULL")
+    first = unsure.groupBy("code").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    again = unsure.join(first, "code").where("struct(doc_id, start) > first")
+    return compared_.where("code IS NULL").union(again.select(compared_.columns))
 
 
 def without(text: str, kept: bytearray) -> str:
@@ -254,14 +292,13 @@ def remove_repeats(documents: DataFrame, carry: list[str] | None = None) -> Data
     held = rows.select("doc_id", "text", "text_key").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // BUCKET_BYTES)
-    crowded = crowded_minimisers(held, size) if buckets > 1 else np.empty(0, dtype=np.uint64)
-    repeats = (
-        held.mapInArrow(lambda batches: send(batches, buckets, crowded), SENT)
-        .groupBy("bucket")
-        .applyInArrow(compare, "doc_id long, text_key long, start long, count long")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
-    )
+    crowded = crowded_slots(held, size) if buckets > 1 else np.zeros(SLOTS // 64, dtype=np.uint64)
+    spread = math.ceil(math.sqrt(1 + size / COMPARED_BYTES))
+    found = held.mapInArrow(lambda batches: send(batches, buckets, crowded, spread), SENT).groupBy("bucket").applyInArrow(compare, COMPARED)
+    if crowded.any():
+        ensure_checkpoint_dir(documents.sparkSession)
+        found = settle(found)
+    repeats = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
     if carried:
         schema = schema.add("rest", "string").add(rows.schema["carried"])
