@@ -3,9 +3,9 @@
 Merging can join two bytes only if some token holds them side by side, so a
 byte pair that no token contains is a certain cut: the fragments on either side
 are encoded on their own and their ids put one after the other. Texts are cut
-this way at line breaks, and pieces that the vocabulary's rule splits off are
-cut at every such pair. Lines that documents share, from licences to whole
-copies, are then encoded once: each worker remembers the ids of recent ones.
+this way at line breaks, and each piece that the vocabulary's rule splits off
+is cut at every such pair. Each worker remembers the ids of recent lines and
+pieces, so what documents share, from words to whole copies, is encoded once.
 
 Ids travel as binary: little-endian unsigned 32-bit integers, one after another.
 """
@@ -17,19 +17,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tickledger.llm.word_hashes import slices, text_buffer
 
-# Lines a worker remembers before it starts afresh, and the longest of them: at most 100 MB.
-REMEMBERED_LINES = 20_000
-REMEMBERED_LENGTH = 1_000
+# Lines and pieces a worker remembers before it starts afresh, and the longest of them: at most 200 MB.
+REMEMBERED_LINES, LINE_LENGTH = 20_000, 1_000
+REMEMBERED_PIECES, PIECE_LENGTH = 200_000, 50
 
 # How byte-level BPE splits text before merging: contractions, words, numbers,
 # other signs (each with one leading space) and white space.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPLIT = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
 _BEYOND_LATIN = re.compile("[^\\x00-\u024f]")
 
 
@@ -63,17 +66,18 @@ class BytePairCodec:
         for content in self.special:
             ranks.pop(content.encode(), None)
         self.tokens = {i: token for token, i in ranks.items()} | {i: s.encode() for s, i in self.special.items()}
+        self._packed = {i: pack_ids([i]) for i in self.tokens}
         self.joined = np.zeros(1 << 16, dtype=bool)
         for token in ranks:
             for a, b in zip(token, token[1:]):
                 self.joined[a << 8 | b] = True
         self.joined = self.joined.tolist()
-        merger = tiktoken.Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._encode_fragment, self._merge = merger.encode_ordinary, merger._core_bpe.encode_single_piece
+        self._merge = tiktoken.Encoding("pieces", pat_str=_SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self._library_split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self._alphabet = alphabet
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._lines: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def certain_cut(self, before: str, after: str) -> bool:
         """True if a text can be cut between two characters: the first visible, no token joining them."""
@@ -87,20 +91,28 @@ class BytePairCodec:
 
     def fragments(self, piece: bytes) -> list[bytes]:
         """Cut a piece between neighbouring bytes that no token joins."""
-        cuts = [i for i in range(1, len(piece)) if not self.joined[piece[i - 1] << 8 | piece[i]]]
+        cuts = [i for i, (a, b) in enumerate(zip(piece, piece[1:]), 1) if not self.joined[a << 8 | b]]
         return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
 
+    def _split(self, line: str) -> list[str]:
+        if line.isascii() or not _BEYOND_LATIN.search(line):
+            return _SPLIT.findall(line)
+        # Which newer characters count as letters depends on the library's Unicode version.
+        return [bytes(map(self._alphabet.__getitem__, piece)).decode() for piece, _ in self._library_split(line)]
+
+    def _encode_piece(self, piece: str) -> bytes:
+        packed = b"".join([self._packed[i] for fragment in self.fragments(piece.encode()) for i in self._merge(fragment)])
+        if len(piece) <= PIECE_LENGTH:
+            if len(self._pieces) >= REMEMBERED_PIECES:
+                self._pieces.clear()
+            self._pieces[piece] = packed
+        return packed
+
     def _encode_line(self, line: str) -> bytes:
         if line in self._lines:
             return self._lines[line]
-        if line.isascii() or not _BEYOND_LATIN.search(line):
-            ids = self._encode_fragment(line)
-        else:
-            # Which newer characters count as letters depends on the library's Unicode version.
-            pieces = [bytes(map(self._alphabet.__getitem__, piece)) for piece, _ in self._library_split(line)]
-            ids = [i for piece in pieces for fragment in self.fragments(piece) for i in self._merge(fragment)]
-        packed = pack_ids(ids)
-        if len(line) <= REMEMBERED_LENGTH:
+        packed = b"".join([self._pieces.get(piece) or self._encode_piece(piece) for piece in self._split(line)])
+        if len(line) <= LINE_LENGTH:
             if len(self._lines) >= REMEMBERED_LINES:
                 self._lines.clear()
             self._lines[line] = packed
