@@ -23,6 +23,7 @@ from tickledger.llm import (
     quality_rules,
     repeats,
     search,
+    text_features,
     token_counts,
     toxicity,
 )
@@ -375,6 +376,12 @@ def test_toxic_words_are_found_in_new_spellings(percent):
     assert held_out_accuracy(toxicity, insult, percent) > 0.97
 
 
+def test_passages_of_a_text_are_about_equally_long():
+    cuts, rows = text_features.passages(np.array([0, 0, 520, 530]), 256)
+    assert rows.tolist() == [0, 1, 4, 5]
+    assert np.diff(cuts).tolist() == [0, 173, 173, 174, 10]
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = languages.train(pa.array(["der die das", "the of"]), ["de", "en"])
     texts = [None, "", "½ ²", "Ⅷ", "12_3 !", "文", "1 a"]

@@ -46,8 +46,9 @@ def ngram_counts(text: np.ndarray, limits: np.ndarray, orders: tuple[int, ...],
 
 
 def passages(limits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each row into passages of at most `size` bytes.
+    """Cut each row into passages of about equal length, at most `size` bytes and one.
 
+    A short last passage would be judged by a word or two.
     Returns the passages' limits in the text and, for each row, its passages'
     bounds. An empty row has one empty passage.
     """
@@ -55,7 +56,8 @@ def passages(limits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(1, -(-lengths // size))
     bounds = np.concatenate(([0], np.cumsum(counts)))
     within = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
-    return np.append(np.repeat(limits[:-1], counts) + within * size, limits[-1]), bounds
+    inside = within * np.repeat(lengths, counts) // np.repeat(counts, counts)
+    return np.append(np.repeat(limits[:-1], counts) + inside, limits[-1]), bounds
 
 
 def share_of(key: str) -> Column:
