@@ -46,7 +46,7 @@ def ngram_counts(text: np.ndarray, limits: np.ndarray, orders: tuple[int, ...],
 
 
 def passages(limits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each row into passages of about equal length, at most `size` bytes and one.
+    """Cut each row into passages of about equal length, at most `size` bytes.
 
     A short last passage would be judged by a word or two.
     Returns the passages' limits in the text and, for each row, its passages'
