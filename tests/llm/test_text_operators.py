@@ -4,7 +4,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from math import comb
+from math import comb, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -284,6 +284,14 @@ def test_binomial_tail_is_exact(spark):
         assert p == pytest.approx(float(exact), rel=1e-8)
 
 
+def test_binomial_tail_of_very_many_documents(spark):
+    cases = [(7_700, 400_000), (798_000, 40_000_000)]
+    frame = spark.createDataFrame(cases, "k long, n long")
+    for k, n, p in frame.select("k", "n", quality_rules.chance_of_at_most(F.col("k"), F.col("n"), 0.02)).collect():
+        terms = (lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(0.02) + (n - i) * log(0.98) for i in range(k + 1))
+        assert p == pytest.approx(sum(map(exp, terms)), rel=1e-5)
+
+
 def test_rules_reject_junk_only_with_enough_labels(spark):
     good = [(i, f"{prose(30)} end{i}", "en") for i in range(3000)]
     junk = [(i, " ".join(f"{w}*%" for w in prose(30).split()), "en") for i in range(3000, 3050)]

@@ -100,7 +100,8 @@ def measure(documents: DataFrame, keep: list[str]) -> DataFrame:
 
 def log_factorial(n: Column) -> Column:
     """ln n!, exact to 20 and by Stirling's series, to 11 digits, beyond."""
-    series = n * F.log(n) - n + 0.5 * F.log(2 * 3.141592653589793 * n) + 1 / (12 * n) - 1 / (360 * n * n * n)
+    x = n.cast("double")  # the cube of some 300,000 documents exceeds a long
+    series = x * F.log(x) - x + 0.5 * F.log(2 * 3.141592653589793 * x) + 1 / (12 * x) - 1 / (360 * x * x * x)
     return F.when(n <= 20, F.log(F.factorial(F.least(n, F.lit(20)).cast("int")))).otherwise(series)
 
 
