@@ -89,6 +89,22 @@ def test_trades_of_both_sides_five_minutes_apart_are_suspect(spark):
     assert [row[1:] for row in found] == [("USER_000001", "AAA", 4, 9, 18)]
 
 
+def test_days_of_a_busy_account_are_compared_apart(spark):
+    """Each day has a purchase minutes before midnight, met by a sale just after it."""
+    times = [(f"2024-03-{day:02d} {time}", side) for day in range(1, 31) for time, side in (("00:01:00", "sell"), ("23:58:00", "buy"))]
+    orders = [_order(str(i), time, side, 3) for i, (time, side) in enumerate(times)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = accounts.wash_trades(spark.createDataFrame(orders, ORDER_DOCS)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {row.trade_date.day: (row.trades, row.bought, row.sold) for row in found} == {
+        day: (1, 3, 0) if day == 1 else (1, 0, 3) if day == 30 else (2, 3, 3) for day in range(1, 31)
+    }
+    assert len({row.task for row in found}) > 1
+
+
 def test_nothing_is_restated_when_all_orders_are_in_time(spark, odd):
     orders = read_table(spark, odd, "order_docs").withColumn("received_at", F.try_to_timestamp("timestamp"))
     published, current = closing.month_reports(orders, read_table(spark, odd, "companies"), read_table(spark, odd, "index_ticks"))

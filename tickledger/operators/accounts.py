@@ -239,24 +239,25 @@ def realized_gains(orders: DataFrame, block: int = 1_000_000) -> DataFrame:
 def wash_trades(orders: DataFrame, minutes: int = 5) -> DataFrame:
     """Per day, account and ticker: trades with one of the other side at most `minutes` before or after, for review.
 
-    Trades of one moment are summed up before moments are compared, so that what
-    a task holds of a busy account follows the time, not the number of trades.
+    Trades of one moment are summed up before moments are compared. They are
+    compared within each day, which also gets the moments just before and after it,
+    so that a task holds a day of a busy account but never all of its trades.
     """
     trades = account_trades(orders).where(F.col("shares") > 0)
     of_side = lambda side, value: F.sum(F.when(F.col("side") == side, value).otherwise(0))
     moments = trades.groupBy("user_id", "ticker", "timestamp").agg(
         of_side(1, 1).alias("buys"), of_side(-1, 1).alias("sells"), of_side(1, F.col("shares")).alias("bought"), of_side(-1, F.col("shares")).alias("sold")
     )
-    near = Window.partitionBy("user_id", "ticker").orderBy(F.unix_seconds("timestamp")).rangeBetween(-60 * minutes, 60 * minutes)
-    marked = moments.withColumn("near_buys", F.sum("buys").over(near)).withColumn("near_sells", F.sum("sells").over(near))
-    buys, sells = F.col("near_sells") > 0, F.col("near_buys") > 0
-    if_suspect = lambda suspect, name: F.sum(F.when(suspect, F.col(name)).otherwise(0))
-    return (
-        marked.groupBy(F.to_date("timestamp").alias("trade_date"), "user_id", "ticker")
-        .agg(
-            (if_suspect(buys, "buys") + if_suspect(sells, "sells")).alias("trades"),
-            if_suspect(buys, "bought").alias("bought"),
-            if_suspect(sells, "sold").alias("sold"),
-        )
-        .where(F.col("trades") > 0)
+    reach = F.expr(f"INTERVAL {minutes} MINUTES")
+    days = F.sequence(F.to_date(F.col("timestamp") - reach), F.to_date(F.col("timestamp") + reach))
+    near = Window.partitionBy("user_id", "ticker", "trade_date").orderBy(F.unix_seconds("timestamp")).rangeBetween(-60 * minutes, 60 * minutes)
+    marked = moments.withColumn("trade_date", F.explode(days)).select(
+        "*", (F.sum("sells").over(near) > 0).alias("near_sell"), (F.sum("buys").over(near) > 0).alias("near_buy")
+    )
+    suspect = marked.where(F.col("trade_date") == F.to_date("timestamp")).where("near_sell AND buys > 0 OR near_buy AND sells > 0")
+    if_suspect = lambda near_other, name: F.sum(F.when(F.col(near_other), F.col(name)).otherwise(0))
+    return suspect.groupBy("trade_date", "user_id", "ticker").agg(
+        (if_suspect("near_sell", "buys") + if_suspect("near_buy", "sells")).alias("trades"),
+        if_suspect("near_sell", "bought").alias("bought"),
+        if_suspect("near_buy", "sold").alias("sold"),
     )
