@@ -124,3 +124,21 @@ def test_a_repeated_batch_of_sessions_changes_nothing(spark, tmp_path):
         commit.unlink()
     start()
     assert [r.orders for r in jobs.read_account_sessions(spark, table).collect()] == [1]
+
+
+def test_earliest_copy_of_each_order_is_stored_once_across_restart(spark, tmp_path):
+    feed, table, ckpt = str(tmp_path / "in"), str(tmp_path / "orders"), str(tmp_path / "ckpt")
+    start = lambda: jobs.start_dedupe_orders(spark, sources.order_stream(spark, feed), table, ckpt)
+    # Copies made up for the test: account and arrival differ, so that the stored one can be told.
+    copy = lambda order, minute: (order, f"USER_{minute}", "2024-01-02 09:10:00", [("AAA", "buy", 1, 10.0)], ARRIVED + dt.timedelta(minutes=minute))
+    _land(spark, feed, [copy("a", minute) for minute in (*range(25_000, 3, -1), 2, 3)] + [copy(f"b{i}", 5) for i in range(3_000)])
+    first = start()
+    first.awaitTermination()
+    _land(spark, feed, [copy("a", 30_000), copy("b7", 30_000), copy("c", 30_001), copy("c", 30_000)])
+    start().awaitTermination()
+    stored = {row.transaction_id: row for row in spark.read.parquet(table).collect()}
+    assert spark.read.parquet(table).count() == len(stored) == 3_002
+    assert (stored["a"].user_id, stored["b7"].user_id, stored["c"].user_id) == ("USER_2", "USER_5", "USER_30000")
+    assert stored["a"].transactions[0].ticker == "AAA" and stored["a"].received_at == ARRIVED + dt.timedelta(minutes=2)
+    # Ids are kept by Spark's own deduplication, not by a Python call for each of them.
+    assert {operator["operatorName"] for operator in first.lastProgress["stateOperators"]} == {"dedupe"}

@@ -5,6 +5,10 @@ has landed and stops, `{"processingTime": "1 minute"}` keeps polling. Every
 query needs a checkpoint folder, which must be on shared storage.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -260,53 +264,35 @@ def read_hourly_facts(spark: SparkSession, table: str) -> DataFrame:
     return read_month_table(spark, table, HOURLY_FACTS).select(*HOURLY_FACTS.fieldNames())
 
 
-_FIRST_COPY_OUT = "transaction_id string, doc string, received_at timestamp"
-_FIRST_COPY_STATE = "first_received_at timestamp"
-_DOC_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# The order ids of a micro-batch are compared in so many groups: a thousand rows each in a batch of a million.
+ID_GROUPS = 1024
 
 
-def _first_copy(key, batches, state):
-    """All copies of one order id in a micro-batch -> the earliest, unless the id was seen before.
+def _earliest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest received row of each order id.
 
-    Copies arrive in Arrow batches; only the earliest row so far is kept, so
-    an id with very many copies needs no more memory than one batch.
+    Only the earliest rows so far are kept between Arrow batches, so an id with
+    very many copies needs no more memory than one batch.
     """
-    if state.exists:
-        return
-    first = None
-    for rows in batches:
-        if rows.empty:
-            continue
-        candidate = rows.loc[[rows["received_at"].idxmin()]]
-        if first is None or candidate["received_at"].iloc[0] < first["received_at"].iloc[0]:
-            first = candidate
-    if first is None:
-        return
-    state.update((first["received_at"].iloc[0].to_pydatetime(),))
-    yield first[["transaction_id", "doc", "received_at"]]
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if kept is None else [kept, batch]).combine_chunks()
+        ids = rows["transaction_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        order = np.lexsort((rows["received_at"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(), ids))
+        first = np.diff(ids[order], prepend=-1) != 0
+        kept = rows.take(order[first]).combine_chunks().to_batches()[0]
+    yield kept
 
 
 def first_copies(orders: DataFrame) -> DataFrame:
     """Stream of each order id once, as first received.
 
-    State holds one arrival time per id seen (checkpointed with the query).
-    All copies of an id within a micro-batch are compared, so the earliest
-    copy wins even when re-deliveries share a batch; a copy arriving in a
-    later batch is dropped. The document crosses into Python as one JSON text.
+    State holds the ids seen (checkpointed with the query). All copies of an id
+    within a micro-batch are compared first, so the earliest copy wins even when
+    re-deliveries share a batch; a copy arriving in a later batch is dropped.
     """
-    doc_cols = [c for c in orders.columns if c not in ("transaction_id", "received_at")]
-    packed = orders.select(
-        "transaction_id",
-        F.to_json(F.struct(*doc_cols), _DOC_JSON_OPTIONS).alias("doc"),
-        "received_at",
-    )
-    firsts = packed.groupBy("transaction_id").applyInPandasWithState(
-        _first_copy, _FIRST_COPY_OUT, _FIRST_COPY_STATE, "append", "NoTimeout"
-    )
-    doc_schema = T.StructType([f for f in orders.schema.fields if f.name in doc_cols])
-    return firsts.select(
-        "transaction_id", F.from_json("doc", doc_schema, _DOC_JSON_OPTIONS).alias("d"), "received_at"
-    ).select("transaction_id", *[F.col(f"d.{c}").alias(c) for c in doc_cols], "received_at")
+    group = F.pmod(F.xxhash64("transaction_id"), F.lit(ID_GROUPS))
+    return orders.groupBy(group).applyInArrow(_earliest_copies, orders.schema).dropDuplicates(["transaction_id"])
 
 
 def start_dedupe_orders(
