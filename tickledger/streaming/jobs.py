@@ -338,7 +338,9 @@ def start_account_sessions(
         finally:
             new.unpersist()
 
-    needed = orders.select("transaction_id", "user_id", "timestamp", "transactions", "received_at")
+    # Of the legs, sessions need the shares alone.
+    shares = F.arrays_zip(F.col("transactions.shares").alias("shares")).alias("transactions")
+    needed = orders.select("transaction_id", "user_id", "timestamp", shares, "received_at")
     return _start(first_copies(needed), "account_sessions", checkpoint, trigger or {"availableNow": True}, "append", write)
 
 
