@@ -107,6 +107,15 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(documents):
         assert back == (text or "")
 
 
+def test_long_lines_are_encoded_in_short_parts():
+    codec, library = byte_pairs.codec(BYTE_PAIRS), Tokenizer.from_file(BYTE_PAIRS)
+    line = "It's  been said \t that 12 geese, é and ß, don't  fly . " * 200
+    parts = codec.lines(line)
+    assert "".join(parts) == line and max(map(len, parts)) <= byte_pairs.LINE_LENGTH
+    for text in (line, line + "x" * 3_000 + line, " " * 3_000 + line):
+        assert codec.encode(text) == byte_pairs.pack_ids(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_token_counts_match_the_library(documents):
     library = token_counts.counter(PIECES).model
     counted = by_id(token_counts.count_tokens(documents, PIECES), "n_bytes", "n_tokens")

@@ -3,8 +3,9 @@
 Merging can join two bytes only if some token holds them side by side, so a
 byte pair that no token contains is a certain cut: the fragments on either side
 are encoded on their own and their ids put one after the other. Texts are cut
-this way at line breaks, and each piece that the vocabulary's rule splits off
-is cut at every such pair. Each worker remembers the ids of recent lines and
+this way at line breaks. Long lines are also cut at spaces, where the vocabulary's
+rule splits them anyway. A short line of Latin text is encoded at once; in others,
+each piece that the rule splits off is cut at every such pair. Each worker remembers the ids of recent lines and
 pieces, so what documents share, from words to whole copies, is encoded once.
 
 Ids travel as binary: little-endian unsigned 32-bit integers, one after another.
@@ -72,7 +73,8 @@ class BytePairCodec:
             for a, b in zip(token, token[1:]):
                 self.joined[a << 8 | b] = True
         self.joined = self.joined.tolist()
-        self._merge = tiktoken.Encoding("pieces", pat_str=_SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
+        merger = tiktoken.Encoding("pieces", pat_str=_SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})._core_bpe
+        self._merge, self._encode_short = merger.encode_single_piece, merger.encode_ordinary
         self._library_split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self._alphabet = alphabet
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -84,10 +86,22 @@ class BytePairCodec:
         return not before.isspace() and not self.joined[before.encode()[-1] << 8 | after.encode()[0]]
 
     def lines(self, text: str) -> list[str]:
-        """Cut a text before each line break that is a certain cut."""
+        """Cut a text before each line break that is a certain cut, and long lines at spaces."""
         breaks = [m.start() for m in re.finditer("\n", text)]
         cuts = [i for i in breaks if i and self.certain_cut(text[i - 1], "\n")]
-        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, None])]
+        return [part for a, b in zip([0, *cuts], [*cuts, len(text)]) for part in self._parts(text, a, b)]
+
+    def _parts(self, text: str, start: int, end: int) -> Iterator[str]:
+        """Cut a line before spaces that follow a visible character, as long as parts of at most LINE_LENGTH can be had."""
+        while end - start > LINE_LENGTH:
+            cut = text.rfind(" ", start + 1, start + LINE_LENGTH)
+            while cut > 0 and text[cut - 1].isspace():
+                cut = text.rfind(" ", start + 1, cut)
+            if cut < 0:
+                break
+            yield text[start:cut]
+            start = cut
+        yield text[start:end]
 
     def fragments(self, piece: bytes) -> list[bytes]:
         """Cut a piece between neighbouring bytes that no token joins."""
@@ -111,7 +125,10 @@ class BytePairCodec:
     def _encode_line(self, line: str) -> bytes:
         if line in self._lines:
             return self._lines[line]
-        packed = b"".join([self._pieces.get(piece) or self._encode_piece(piece) for piece in self._split(line)])
+        if len(line) <= LINE_LENGTH and (line.isascii() or not _BEYOND_LATIN.search(line)):
+            packed = pack_ids(self._encode_short(line))
+        else:
+            packed = b"".join([self._pieces.get(piece) or self._encode_piece(piece) for piece in self._split(line)])
         if len(line) <= LINE_LENGTH:
             if len(self._lines) >= REMEMBERED_LINES:
                 self._lines.clear()
