@@ -269,6 +269,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 1 for i in range(1, 41)} | {90: 90, 100: 90}
 
 
+def test_size_estimates_of_components_do_not_grow_with_the_turns(spark, capsys):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "a long, b long")
+    components.connected_components(edges).explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+ \w+)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in sizes)
+
+
 def test_measures_match_plain_counting(documents):
     measured = quality_rules.measure(documents, ["doc_id"])
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

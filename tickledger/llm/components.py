@@ -1,9 +1,11 @@
 """Connected components of a graph held as a table of edges."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.session import ensure_checkpoint_dir
+from tickledger.session import ensure_checkpoint_dir, run_dir
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -23,11 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to its least neighbour, until nothing changes and every component is a star.
     The number of edges never grows, and a node with many of them is summed up
     before it is shuffled.
+
+    Each turn's edges are stored as files, whose size Spark knows. A checkpoint
+    keeps the size estimated from the plan, and a join multiplies estimates: over
+    the turns their digits would multiply too, and fill the driver's memory.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder, turns = run_dir(spark, "components"), count()
 
     def settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
-        edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        path = f"{folder}/{next(turns)}"
+        edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().write.parquet(path)
+        edges = spark.read.schema("a long, b long").parquet(path)
         return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
     edges, state = settled(edges)
