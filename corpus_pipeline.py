@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.llm import jobs, near_duplicates, packing, quality_classifier, repeats, toxicity
+from tickledger.llm.id_filter import split_by_ids
 from tickledger.session import run_dir
 from tickledger.sources.tables import table_path
 
@@ -35,8 +36,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs, LEAST_SIMILAR_PERCENT)
-    dropped = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = groups.where("NOT kept").select("doc_id").distinct().checkpoint()
+    unsure, single = split_by_ids(docs, dropped)
+    return single.union(unsure.join(dropped, "doc_id", "left_anti").select(docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

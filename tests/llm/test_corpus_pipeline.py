@@ -1,5 +1,7 @@
 """The stages from raw documents to packed sequences, each on small tables that the tests build."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +108,26 @@ def test_the_whole_pipeline_packs_what_is_left(spark, corpus):
     assert {0, 610, 611, 620} <= left and not left & {600, 601, 602}
     held = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048")
     assert held.count() == 0
+
+
+def test_only_texts_with_copies_are_shuffled(spark, corpus):
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    folders = env.blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> dict:
+        return {file: file.stat().st_size for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    texts = [prose(3000) for _ in range(200)]
+    texts += [f"{texts[0]} {prose(5)}", f"{prose(3000)} {texts[1][:600]}"]
+    docs = spark.createDataFrame([row(i, text) for i, text in enumerate(texts)], COLUMNS).repartition(4).checkpoint()
+    stages, least = dict(corpus_pipeline.STAGES), sum(map(len, texts)) / 4
+
+    before = shuffled()
+    assert ids(docs) - ids(stages["near_duplicates"](spark, docs, corpus)) == {200}
+    assert sum(size for file, size in shuffled().items() if file not in before) < least
+
+    cut = stages["repeats"](spark, docs, corpus)  # has compared the windows
+    before = shuffled()
+    left = {r.doc_id: r.text for r in cut.collect()}
+    assert {i for i, text in enumerate(texts) if left[i] != text} == {200, 201}
+    assert sum(size for file, size in shuffled().items() if file not in before) < least

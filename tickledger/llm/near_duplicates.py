@@ -25,8 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickledger.llm.components import connected_components
+from tickledger.llm.id_filter import split_by_ids
 from tickledger.llm.word_hashes import range_hashes, mix, words
 from tickledger.session import ensure_checkpoint_dir
 
@@ -210,15 +212,14 @@ def in_blocks(members: DataFrame, block: int) -> DataFrame:
     A crowd is a gathering whose weights add up to more than `block`. Its centres
     are in all of its cells.
     """
-    draws = [F.xxhash64("id", F.lit(i)) for i in range(CENTRES)]
-    totals = members.groupBy("gathering").agg(
-        F.count("*").alias("held"), F.sum("weight").alias("total"), *(F.min(draw).alias(f"least{i}") for i, draw in enumerate(draws))
-    )
+    totals = members.groupBy("gathering").agg(F.count("*").alias("held"), F.sum("weight").alias("total")).where("held > 1")
     blocks = F.ceil(F.col("total") / block).cast("int")
+    dealt = members.join(totals.select("gathering", blocks.alias("blocks")), "gathering").checkpoint()
+    draws = [F.xxhash64("id", F.lit(i)) for i in range(CENTRES)]
+    least = dealt.where("blocks > 1").groupBy("gathering").agg(*(F.min(draw).alias(f"least{i}") for i, draw in enumerate(draws))).checkpoint()
     centres = sum((F.when(draw == F.col(f"least{i}"), 1 << i).otherwise(0) for i, draw in enumerate(draws)), F.lit(0))
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    dealt = members.join(totals.where("held > 1").withColumn("blocks", blocks), "gathering")
-    dealt = dealt.withColumn("centres", F.when(F.col("blocks") > 1, centres).otherwise(0).cast("long"))
+    dealt = dealt.join(least, "gathering", "left").withColumn("centres", centres.cast("long"))
     places = F.when(F.col("centres") > 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
     return dealt.withColumn("place", F.explode(places)).select(
         "id", "weight", F.xxhash64("gathering", "place").alias("cell"), F.when(F.col("blocks") > 1, F.col("gathering")).alias("crowd"), "centres"
@@ -308,12 +309,15 @@ def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
                 part = batch.slice(first, len(bounds) - 1)
                 held = pa.array([codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(np.diff(bounds), pa.int64()), held], ["id", "n_shingles", "shingles"]
+                    [part.column("id"), pa.array(np.diff(bounds), pa.int64()), held, part.column("places")], ["id", "n_shingles", "shingles", "places"]
                 )
 
     def with_sets(cells: DataFrame) -> DataFrame:
-        texts = documents.select(F.col("doc_id").alias("id"), "text").join(cells.select("id"), "id", "left_semi")
-        return cells.join(texts.mapInArrow(full_sets, "id long, n_shingles long, shingles binary"), "id")
+        columns = [name for name in cells.columns if name != "id"]
+        places = cells.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("places")).checkpoint()
+        texts, _ = split_by_ids(documents.select(F.col("doc_id").alias("id"), "text"), places, "id")
+        schema = StructType.fromDDL("id long, n_shingles long, shingles binary").add(places.schema["places"])
+        return texts.join(places, "id").mapInArrow(full_sets, schema).select("id", "n_shingles", "shingles", F.inline("places"))
 
     links = links_within(in_groups, BLOCK_SHINGLES, BUNDLE_SHINGLES, with_sets, lambda bundle: confirmed_links(bundle, min_percent))
     components = connected_components(links)

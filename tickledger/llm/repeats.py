@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickledger.llm.id_filter import split_by_ids
 from tickledger.llm.word_hashes import Words, mix, words
 from tickledger.session import ensure_checkpoint_dir
 
@@ -295,12 +296,13 @@ def remove_repeats(documents: DataFrame, carry: list[str] | None = None) -> Data
     crowded = crowded_slots(held, size) if buckets > 1 else np.zeros(SLOTS // 64, dtype=np.uint64)
     spread = math.ceil(math.sqrt(1 + size / COMPARED_BYTES))
     found = held.mapInArrow(lambda batches: send(batches, buckets, crowded, spread), SENT).groupBy("bucket").applyInArrow(compare, COMPARED)
+    ensure_checkpoint_dir(documents.sparkSession)
     if crowded.any():
-        ensure_checkpoint_dir(documents.sparkSession)
         found = settle(found)
-    repeats = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+    repeats = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "count")).alias("repeats")).checkpoint()
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
     if carried:
         schema = schema.add("rest", "string").add(rows.schema["carried"])
-    marked = rows.join(repeats, ["doc_id", "text_key"], "left").drop("text_key")
-    return marked.mapInArrow(cut, schema)
+    unsure, whole = split_by_ids(rows, repeats)
+    marked = unsure.join(repeats, ["doc_id", "text_key"], "left").unionByName(whole.withColumn("repeats", F.lit(None)))
+    return marked.drop("text_key").mapInArrow(cut, schema)
