@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickledger.llm.id_filter import split_by_ids
-from tickledger.llm.word_hashes import Words, mix, words
+from tickledger.llm.word_hashes import Words, mix, slices, words
 from tickledger.session import ensure_checkpoint_dir
 
 WINDOW = 20
@@ -198,25 +198,52 @@ def unpack(rows: pa.Table) -> tuple[dict[str, np.ndarray], bytes]:
     return {name: np.concatenate(parts).astype(np.int64) if parts else np.empty(0, dtype=np.int64) for name, parts in columns.items()}, b"".join(texts)
 
 
-def compare(bucket: pa.Table) -> pa.Table:
-    """The repeats of one bucket, as stretches of windows, and the hashed windows that are none here."""
-    (spans, text), (hashed, hashes), (known, _) = (unpack(bucket.filter(pc.equal(bucket["kind"], kind))) for kind in (TEXT, HASHED, KNOWN))
-    found, codes_left = [known], np.empty(0, dtype=np.int64)
-    if text or hashes:
+def hash_windows(rows: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """The stretches in rows of texts, the hash of every window in them, and the stretch that it is in.
+
+    Some rows are unpacked at a time, as the texts are the largest part of a bucket.
+    """
+    parts, codes, span, before = [], [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)], 0
+    for first, end in slices(np.cumsum([0, *rows["size"].to_pylist()]), COMPARED_BYTES, max(1, len(rows))):
+        spans, text = unpack(rows.slice(first, end - first))
         offsets = np.concatenate(([0], np.cumsum(spans["bytes"])))
         column = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-        codes, span = [], [np.empty(0, dtype=np.int64)]
         for part in words(column, limit=COMPARED_BYTES, rows=len(offsets)):
             at, code = part.runs(WINDOW)
             codes.append(code)
-            span.append(part.first + np.searchsorted(part.bounds, at, side="right") - 1)
-        codes, span = np.concatenate([*codes, np.frombuffer(hashes, dtype=np.uint64)]), np.concatenate(span)
-        start = spans["start"][span] + np.arange(len(span)) - np.searchsorted(span, span)
+            span.append(before + part.first + np.searchsorted(part.bounds, at, side="right") - 1)
+        parts.append(spans)
+        before += len(offsets) - 1
+    none = np.empty(0, dtype=np.int64)
+    return {name: np.concatenate([none, *(spans[name] for spans in parts)]) for name in SPANS}, np.concatenate(codes), np.concatenate(span)
+
+
+def shared(codes: np.ndarray) -> np.ndarray:
+    """Which codes come more than once."""
+    ordered = np.sort(codes)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
+        return np.zeros(len(codes), dtype=bool)
+    return again[np.minimum(np.searchsorted(again, codes), len(again) - 1)] == codes
+
+
+def compare(bucket: pa.Table) -> pa.Table:
+    """The repeats of one bucket, as stretches of windows, and the hashed windows that are none here."""
+    texts, hashed, known = (bucket.filter(pc.equal(bucket["kind"], kind)) for kind in (TEXT, HASHED, KNOWN))
+    (hashed, hashes), (known, _) = unpack(hashed), unpack(known)
+    found, codes_left = [known], np.empty(0, dtype=np.int64)
+    if len(texts) or hashes:
+        spans, codes, span = hash_windows(texts)
+        codes = np.concatenate((codes, np.frombuffer(hashes, dtype=np.uint64)))
+        # Most windows are like no other, and need no place in the order.
+        some = np.flatnonzero(shared(codes)[: len(span)])
+        start = spans["start"][span[some]] + some - np.searchsorted(span, span[some])
+        codes, span = np.concatenate((codes[some], codes[len(span) :])), span[some]
         start = np.concatenate((start, hashed["start"]))
         doc_id, text_key = (np.concatenate((spans[name][span], hashed[name])) for name in ("doc_id", "text_key"))
         order = np.lexsort((text_key, start, doc_id))
         codes, start, doc_id, text_key, by_hash = codes[order], start[order], doc_id[order], text_key[order], order >= len(span)
-        places = np.cumsum(np.concatenate(([0], (np.diff(doc_id) != 0) | (np.diff(start) != 0))))
+        places = np.cumsum(np.concatenate(([0], (np.diff(doc_id) != 0) | (np.diff(start) != 0))))[: len(codes)]
         repeat = later(codes, places)
         left = by_hash & ~repeat
         codes_left = codes[left].view(np.int64)
